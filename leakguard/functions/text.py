@@ -31,16 +31,21 @@ def fold_text(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf(StringType())
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.map(fold_text, na_action="ignore")
-
-
 def folded(col: Column) -> Column:
-    """Case- and accent-insensitive folding of a text column.
+    """Case- and accent-insensitive folding of a text column (see ``fold_text``).
 
     Spark has no accent-stripping function, so this is an Arrow-batched pandas UDF.
     Callers apply it after an aggregation has reduced the column to its distinct
-    values, so only a handful of strings ever reach Python.
+    values, so only a handful of strings ever reach Python. The UDF is built here
+    as a closure so that it ships to the Python workers by value.
     """
-    return _fold_series(col)
+
+    @F.pandas_udf(StringType())
+    def fold_series(values: pd.Series) -> pd.Series:
+        def fold(value):
+            decomposed = unicodedata.normalize("NFD", value.lower())
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+
+        return values.map(fold, na_action="ignore")
+
+    return fold_series(col)

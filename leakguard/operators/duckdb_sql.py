@@ -365,3 +365,77 @@ LOAD_VIOLATIONS_PRODUCTS = _violations(
     "product_id",
     {"category": 50, "name": 100},
 )
+
+# --- analytics ---------------------------------------------------------------
+
+BRONZE_QUALITY_REPORT = f"""
+SELECT 'duplicate_order_ids' AS check_name, CAST(count(*) AS BIGINT) AS offending_rows FROM ({DUPLICATE_ORDER_IDS})
+UNION ALL SELECT 'duplicate_customer_ids', count(*) FROM ({DUPLICATE_CUSTOMER_IDS})
+UNION ALL SELECT 'duplicate_product_ids', count(*) FROM ({DUPLICATE_PRODUCT_IDS})
+UNION ALL SELECT 'orders_without_customer', count(*) FROM ({ORDERS_WITHOUT_CUSTOMER})
+UNION ALL SELECT 'items_without_order', count(*) FROM ({ITEMS_WITHOUT_ORDER})
+UNION ALL SELECT 'items_without_product', count(*) FROM ({ITEMS_WITHOUT_PRODUCT})
+UNION ALL SELECT 'unknown_customer_ids', count(*) FROM ({UNKNOWN_CUSTOMER_IDS})
+UNION ALL SELECT 'nonpositive_items', count(*) FROM ({NONPOSITIVE_ITEMS})
+UNION ALL SELECT 'nonpositive_orders', count(*) FROM ({NONPOSITIVE_ORDERS})
+UNION ALL SELECT 'out_of_range_discounts', count(*) FROM ({OUT_OF_RANGE_DISCOUNTS})
+"""
+
+MONTHLY_LEAKAGE_TREND = f"""
+SELECT CAST(date_trunc('month', order_time) AS DATE) AS month, count(*) AS total_orders,
+       {_r2('sum(total_usd)')} AS total_revenue, {_r2('sum(discount_diff_usd)')} AS discount_leakage_usd,
+       count(*) FILTER (WHERE discount_status = 'Discount Mismatch') AS mismatch_orders,
+       count(*) FILTER (WHERE discount_status = 'Invalid_Discount') AS invalid_discount_orders
+FROM ({SILVER_ORDERS}) GROUP BY 1
+"""
+
+LEAKAGE_CUBE = f"""
+SELECT source, device, payment_method, CAST(grouping(source, device, payment_method) AS INTEGER) AS grouping_level,
+       count(*) AS total_orders, {_r2('sum(discount_diff_usd)')} AS discount_leakage_usd
+FROM ({SILVER_ORDERS}) GROUP BY CUBE (source, device, payment_method)
+"""
+
+SIGNUP_COHORT_LEAKAGE = f"""
+SELECT CAST(date_trunc('month', c.signup_date) AS DATE) AS cohort_month, count(DISTINCT c.customer_id) AS customers,
+       count(*) AS total_orders, {_r2('sum(o.discount_diff_usd)')} AS total_dis_leakage
+FROM ({SILVER_ORDERS}) o JOIN customers c ON o.customer_id = c.customer_id
+GROUP BY 1
+"""
+
+CUSTOMER_LEAKAGE_TIMELINE = f"""
+SELECT customer_id, order_id, order_time, discount_diff_usd,
+       CAST(row_number() OVER w AS INTEGER) AS order_number,
+       CAST(sum(discount_diff_usd) OVER w AS DECIMAL(38,8)) AS cumulative_leakage_usd
+FROM ({SILVER_ORDERS}) WHERE customer_id IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_time, order_id ROWS UNBOUNDED PRECEDING)
+"""
+
+SILVER_STATUS_SUMMARY = f"""
+SELECT 'order_items' AS audit, price_status AS status, count(*) AS rows, {_r2('sum(line_total_diff_usd)')} AS net_diff_usd
+FROM ({SILVER_ORDER_ITEMS}) GROUP BY ALL
+UNION ALL
+SELECT 'orders', discount_status, count(*), {_r2('sum(discount_diff_usd)')} FROM ({SILVER_ORDERS}) GROUP BY ALL
+UNION ALL
+SELECT 'products', margin_status, count(*), {_r2('sum(margin_diff_usd)')} FROM ({SILVER_PRODUCTS}) GROUP BY ALL
+"""
+
+ORDER_LINE_RECONCILIATION = """
+WITH l AS (SELECT order_id, count(*) AS n, sum(line_total_usd) AS total FROM order_items
+           WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT o.order_id, o.subtotal_usd, CAST(coalesce(l.n, 0) AS BIGINT) AS line_count,
+       CAST(l.total AS DECIMAL(38,2)) AS lines_total_usd, CAST(o.subtotal_usd - l.total AS DECIMAL(38,2)) AS diff_usd,
+       CASE WHEN coalesce(l.n, 0) = 0 THEN 'No Lines' WHEN abs(o.subtotal_usd - l.total) > 0.01 THEN 'Mismatch'
+            ELSE 'Ok' END AS status
+FROM shop_orders o LEFT JOIN l ON o.order_id = l.order_id
+"""
+
+CATALOG_PRICE_DRIFT = """
+WITH lines AS (
+  SELECT i.product_id, i.unit_price_usd, i.quantity,
+         EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id AND p.price_usd = i.unit_price_usd) AS listed
+  FROM order_items i WHERE i.product_id IN (SELECT product_id FROM products))
+SELECT product_id, count(*) AS line_count, count(unit_price_usd) AS priced_lines,
+       count(*) FILTER (WHERE unit_price_usd IS NOT NULL AND NOT listed) AS drifted_lines,
+       CAST(coalesce(sum(quantity) FILTER (WHERE unit_price_usd IS NOT NULL AND NOT listed), 0) AS BIGINT) AS drifted_units
+FROM lines GROUP BY product_id
+"""

@@ -194,3 +194,26 @@ def load_violations(df: DataFrame, table: str) -> DataFrame:
     ]
     exploded = flagged.select(*cols, F.explode(F.filter(F.array(*issues), lambda x: x.isNotNull())).alias("_p"))
     return exploded.select(*cols, F.col("_p.problem").alias("problem"), F.col("_p.column_name").alias("column_name"))
+
+
+def bronze_quality_report(orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many rows each of the ten bronze checks returns (0 means the check passes)."""
+    checks = {
+        "duplicate_order_ids": duplicate_order_ids(orders),
+        "duplicate_customer_ids": duplicate_customer_ids(customers),
+        "duplicate_product_ids": duplicate_product_ids(products),
+        "orders_without_customer": orders_without_customer(orders, customers),
+        "items_without_order": items_without_order(items, orders),
+        "items_without_product": items_without_product(items, products),
+        "unknown_customer_ids": unknown_customer_ids(orders, customers),
+        "nonpositive_items": nonpositive_items(items),
+        "nonpositive_orders": nonpositive_orders(orders),
+        "out_of_range_discounts": out_of_range_discounts(orders),
+    }
+    counts = [
+        df.agg(F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("offending_rows")) for name, df in checks.items()
+    ]
+    report = counts[0]
+    for other in counts[1:]:
+        report = report.unionByName(other)
+    return report

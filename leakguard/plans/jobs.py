@@ -8,9 +8,14 @@ sampled or capped unless sampling or a top-n is the job's purpose.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from leakguard.operators import gold, quality, reports, silver
+from leakguard.operators import analytics, deliveries, estimates, gold, identity, merge, model, quality, reports, silver
+from leakguard.plans import audit
+from leakguard.session import work_dir
+from leakguard.sources import catalog, order_files, store
 from leakguard.sources import tables as src
 
 
@@ -195,3 +200,160 @@ def load_violations_customers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def load_violations_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.load_violations(src.products(spark, tables_dir), "products")
+
+
+def bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offending-row counts of the ten bronze checks."""
+    return quality.bronze_quality_report(
+        src.orders(spark, tables_dir),
+        src.order_items(spark, tables_dir),
+        src.products(spark, tables_dir),
+        src.customers(spark, tables_dir),
+    )
+
+
+# --- analytics --------------------------------------------------------------
+
+def monthly_leakage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_leakage_trend(silver_orders(spark, tables_dir))
+
+
+def leakage_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.leakage_cube(silver_orders(spark, tables_dir))
+
+
+def signup_cohort_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.signup_cohort_leakage(silver_orders(spark, tables_dir), src.customers(spark, tables_dir))
+
+
+def customer_leakage_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_leakage_timeline(silver_orders(spark, tables_dir))
+
+
+def silver_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.silver_status_summary(
+        silver_order_items(spark, tables_dir), silver_orders(spark, tables_dir), silver_products(spark, tables_dir)
+    )
+
+
+def discount_abuse_by_source_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.discount_abuse_by_source_folded(silver_orders(spark, tables_dir))
+
+
+def order_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.order_line_reconciliation(src.orders(spark, tables_dir), src.order_items(spark, tables_dir))
+
+
+def catalog_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.catalog_price_drift(src.order_items(spark, tables_dir), src.products(spark, tables_dir))
+
+
+def monthly_leakage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_leakage_forecast(silver_orders(spark, tables_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_identity_clusters(src.customers(spark, tables_dir))
+
+
+def discount_mismatch_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.discount_mismatch_classifier(silver_orders(spark, tables_dir))
+
+
+# --- estimates --------------------------------------------------------------
+
+def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_country(src.orders(spark, tables_dir))
+
+
+def approx_order_leakage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_order_leakage_quantiles(silver_orders(spark, tables_dir))
+
+
+def sampled_revenue_leakage_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.sampled_revenue_leakage_estimate(silver_order_items(spark, tables_dir))
+
+
+def approx_top_products_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_top_products_by_lines(src.order_items(spark, tables_dir))
+
+
+# --- deliveries, merges and stored results ------------------------------------
+
+def _parsed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_files.parse_order_lines(src.order_files(spark, tables_dir))
+
+
+def _dataset_key(tables_dir: str) -> str:
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def ingest_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every delivered order line; store good rows as a typed table and bad ones in a quarantine.
+
+    Returns the stored good rows. Both tables are replaced on each run.
+    """
+    parsed = _parsed_deliveries(spark, tables_dir)
+    base = work_dir(spark, "leakguard", "ingest", _dataset_key(tables_dir))
+    order_files.good_order_rows(parsed).write.mode("overwrite").parquet(f"{base}/orders_good")
+    order_files.quarantined_rows(parsed).write.mode("overwrite").parquet(f"{base}/orders_quarantine")
+    return spark.read.parquet(f"{base}/orders_good")
+
+
+def delivery_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.delivery_lag_by_file(order_files.good_order_rows(_parsed_deliveries(spark, tables_dir)))
+
+
+def file_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.file_redeliveries(src.order_files(spark, tables_dir))
+
+
+def orders_store_path(spark: SparkSession, tables_dir: str) -> str:
+    return work_dir(spark, "leakguard", "orders", _dataset_key(tables_dir))
+
+
+def ensure_orders_store(spark: SparkSession, tables_dir: str) -> str:
+    """The stored, bucketed orders table for this dataset, created from shop_orders when absent."""
+    path = orders_store_path(spark, tables_dir)
+    if not store.exists(spark, path):
+        store.write_all(merge.as_stored(src.orders(spark, tables_dir)), path, "order_id")
+    return path
+
+
+def upsert_orders_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the good delivered rows into the stored orders table in place; return the table."""
+    path = ensure_orders_store(spark, tables_dir)
+    good = order_files.good_order_rows(_parsed_deliveries(spark, tables_dir))
+    merge.merge_into_store(spark, path, good)
+    return store.read(spark, path, merge.FIELDS)
+
+
+def store_bronze_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the four raw tables as bronze tables in the audit namespace; row count per table."""
+    tables = {name: src.read_table(spark, tables_dir, name) for name in catalog.BRONZE}
+    return catalog.store_bronze_tables(spark, tables)
+
+
+def register_audit_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store bronze tables, then define the ten audit views over them; row count per view."""
+    store_bronze_tables(spark, tables_dir).collect()
+    return catalog.register_audit_views(spark)
+
+
+def strict_load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store shop_orders as the bronze orders table only if no row breaks the key and length rules."""
+    return audit.strict_load(spark, src.orders(spark, tables_dir), "shop_orders")
+
+
+def revenue_leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole audit and store each of the 30 results as a table; row count per result."""
+    tables = {name: src.read_table(spark, tables_dir, name) for name in ("customers", "products", "shop_orders", "order_items")}
+    return audit.revenue_leakage_audit(spark, tables)
+
+
+def incremental_customer_risk_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge deliveries and refresh the stored customer risk profiles of the customers they touch."""
+    path = ensure_orders_store(spark, tables_dir)
+    profiles = work_dir(spark, "leakguard", "risk_profiles", _dataset_key(tables_dir))
+    good = order_files.good_order_rows(_parsed_deliveries(spark, tables_dir))
+    return audit.refresh_customer_risk(spark, path, profiles, good, src.customers(spark, tables_dir))

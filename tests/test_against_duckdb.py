@@ -50,6 +50,15 @@ CASES = {
     "load_violations_orders": sql.LOAD_VIOLATIONS_ORDERS,
     "load_violations_customers": sql.LOAD_VIOLATIONS_CUSTOMERS,
     "load_violations_products": sql.LOAD_VIOLATIONS_PRODUCTS,
+    "bronze_quality_report": sql.BRONZE_QUALITY_REPORT,
+    "monthly_leakage_trend": sql.MONTHLY_LEAKAGE_TREND,
+    "leakage_cube": sql.LEAKAGE_CUBE,
+    "signup_cohort_leakage": sql.SIGNUP_COHORT_LEAKAGE,
+    "customer_leakage_timeline": sql.CUSTOMER_LEAKAGE_TIMELINE,
+    "silver_status_summary": sql.SILVER_STATUS_SUMMARY,
+    "discount_abuse_by_source_folded": sql.DISCOUNT_ABUSE_BY_SOURCE_FOLDED,
+    "order_line_reconciliation": sql.ORDER_LINE_RECONCILIATION,
+    "catalog_price_drift": sql.CATALOG_PRICE_DRIFT,
 }
 
 ORDERED = {"high_risk_customers", "low_margin_products", "top_profit_products", "risk_by_country"}
