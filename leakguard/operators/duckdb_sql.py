@@ -439,3 +439,10 @@ SELECT product_id, count(*) AS line_count, count(unit_price_usd) AS priced_lines
        CAST(coalesce(sum(quantity) FILTER (WHERE unit_price_usd IS NOT NULL AND NOT listed), 0) AS BIGINT) AS drifted_units
 FROM lines GROUP BY product_id
 """
+
+STORE_BRONZE_TABLES = """
+SELECT 'bronze_customers' AS table_name, count(*) AS row_count FROM customers
+UNION ALL SELECT 'bronze_products', count(*) FROM products
+UNION ALL SELECT 'bronze_orders', count(*) FROM shop_orders
+UNION ALL SELECT 'bronze_order_items', count(*) FROM order_items
+"""

@@ -67,12 +67,20 @@ def parse_order_lines(order_files: DataFrame) -> DataFrame:
     Output columns: file_name, line_no, received_at, line (raw), the ten order
     fields (NULL where unparseable), and reason.
     """
+    return classify_lines(order_files).filter(F.col("is_data")).drop("is_data")
+
+
+def classify_lines(order_files: DataFrame) -> DataFrame:
+    """Every delivered line with ``is_data`` (not a header or empty line) and, for data lines,
+    the typed fields and ``reason`` (NULL for a good row)."""
     text = clean_line(F.col("line"))
-    data = order_files.filter((F.col("line_no") != 1) & (text != "")).withColumn("_text", text)
+    data = order_files.withColumn("_text", text).withColumn(
+        "is_data", (F.col("line_no") != 1) & (F.col("_text") != "")
+    )
     data = data.withColumn("_tok", F.split(F.col("_text"), _SPLIT, -1))
     raw = {name: _field(F.try_element_at(F.col("_tok"), F.lit(i + 1)))[0] for i, name in enumerate(FIELDS)}
     data = data.select(
-        "file_name", "line_no", "received_at", "line", "_tok",
+        "file_name", "line_no", "received_at", "line", "is_data", "_tok",
         *[raw[n].alias(f"_r_{n}") for n in FIELDS],
         F.size("_tok").alias("_n"),
     )
@@ -112,6 +120,7 @@ def parse_order_lines(order_files: DataFrame) -> DataFrame:
         "line_no",
         "received_at",
         "line",
+        "is_data",
         *[typed[n].cast(schemas.ORDERS[n].dataType).alias(n) for n in FIELDS],
         reason.alias("reason"),
     )
