@@ -30,6 +30,8 @@ _QUOTED = r'^"(?:[^"]|"")*"\z'
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL2 = r"^[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A whole line of well-formed fields: each either quoted (inner quotes doubled) or free of quotes.
+_WELL_QUOTED = r'^(?:"(?:[^"]|"")*"|[^",]*)(?:,(?:"(?:[^"]|"")*"|[^",]*))*\z'
 
 
 def clean_line(line: Column) -> Column:
@@ -80,7 +82,7 @@ def classify_lines(order_files: DataFrame) -> DataFrame:
     data = data.withColumn("_tok", F.split(F.col("_text"), _SPLIT, -1))
     raw = {name: _field(F.try_element_at(F.col("_tok"), F.lit(i + 1)))[0] for i, name in enumerate(FIELDS)}
     data = data.select(
-        "file_name", "line_no", "received_at", "line", "is_data", "_tok",
+        "file_name", "line_no", "received_at", "line", "is_data", "_text",
         *[raw[n].alias(f"_r_{n}") for n in FIELDS],
         F.size("_tok").alias("_n"),
     )
@@ -102,10 +104,9 @@ def classify_lines(order_files: DataFrame) -> DataFrame:
         "source": r["source"],
     }
     limits = schemas.TEXT_LIMITS["shop_orders"]
-    tok = F.col("_tok")
     checks: list[tuple[Column, str]] = [
         (F.col("_n") != len(FIELDS), "field_count"),
-        (~F.forall(tok, lambda t: t.rlike(_QUOTED) | ~t.contains('"')), "bad_quoting"),
+        (~F.col("_text").rlike(_WELL_QUOTED), "bad_quoting"),
         (r["order_id"].isNull(), "null_order_id"),
     ]
     for name in ("order_id", "customer_id", "order_time", "discount_pct", "subtotal_usd", "total_usd"):
@@ -126,11 +127,23 @@ def classify_lines(order_files: DataFrame) -> DataFrame:
     )
 
 
+def _split_rows(parsed: DataFrame, good: bool, columns: list[str]) -> DataFrame:
+    """Rows of ``parsed`` whose ``reason`` is NULL (good) or not (bad), projected to ``columns``.
+
+    The split is a generator over a zero-or-one element array rather than a
+    filter: a filter on ``reason`` would be pushed below the parse and inline the
+    whole parse into its condition, evaluating it twice in a method too large for
+    code generation.
+    """
+    keep = F.col("reason").isNull() if good else F.col("reason").isNotNull()
+    return parsed.select(F.inline(F.when(keep, F.array(F.struct(*[F.col(c) for c in columns])))))
+
+
 def good_order_rows(parsed: DataFrame) -> DataFrame:
     """Good rows in the published layout: delivery identity, then the ten typed order fields."""
-    return parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", "received_at", *FIELDS)
+    return _split_rows(parsed, True, ["file_name", "line_no", "received_at", *FIELDS])
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
     """Bad data lines with their raw text and the first reason they failed."""
-    return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "received_at", "line", "reason")
+    return _split_rows(parsed, False, ["file_name", "line_no", "received_at", "line", "reason"])
