@@ -59,9 +59,9 @@ def revenue_leakage_audit(
     stored: list[str] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{name}")
+        table = catalog.save_table(spark, df, namespace, name)
         stored.append(name)
-        return spark.table(f"{namespace}.{name}")
+        return table
 
     put("duplicate_order_ids", quality.duplicate_order_ids(orders))
     put("duplicate_customer_ids", quality.duplicate_customer_ids(customers))

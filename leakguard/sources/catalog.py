@@ -28,16 +28,27 @@ BRONZE = {
 
 
 def ensure_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
-    location = work_dir(spark, "leakguard", "catalog", f"{namespace}.db")
+    location = work_dir(spark, "leakguard", "catalog", f"{namespace}.ns")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     return namespace
 
 
+def save_table(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``namespace.name`` (Parquet files under the shared folder), replacing it.
+
+    Tables are external, with their files at a fixed path: the catalog entry can be
+    recreated by any later session, and a rerun overwrites the same folder.
+    """
+    location = work_dir(spark, "leakguard", "catalog", f"{namespace}.db", name)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(f"{namespace}.{name}")
+    return spark.table(f"{namespace}.{name}")
+
+
 def store_bronze_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Store the raw tables as bronze tables (replacing earlier runs); one row per table with its row count."""
     ensure_namespace(spark, namespace)
     for source, target in BRONZE.items():
-        tables[source].write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{target}")
+        save_table(spark, tables[source], namespace, target)
     counts = [
         spark.table(f"{namespace}.{t}").agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for t in BRONZE.values()
