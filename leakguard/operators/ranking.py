@@ -12,6 +12,9 @@ the same prefix sums with a range shuffle instead:
    over the earlier slices to give the offset that carries the running sum across
    slice borders.
 
+The sliced rows are checkpointed once (to the shared checkpoint folder), which
+fixes the slice ids for both uses and cuts the lineage.
+
 Only the groups that cross a slice border get a non-zero offset, so the offset
 table has fewer rows than there are slices and is safe to broadcast whatever the
 data size.
@@ -22,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leakguard.session import ensure_checkpoint_dir
+
 _SLICE = "_slice"
 
 
@@ -49,7 +54,11 @@ def prefix_sums(
     spark = df.sparkSession
     n = num_slices or _slices(spark)
     group_sort = [F.col(c).asc_nulls_first() for c in group_cols]
-    sliced = df.repartitionByRange(n, *group_sort, *order_cols).withColumn(_SLICE, F.spark_partition_id())
+    # The sliced rows are read twice below (running sums and slice offsets). They are
+    # checkpointed so both reads see the same slice ids: a recomputed range shuffle
+    # could sample different boundaries from differently ordered input.
+    ensure_checkpoint_dir(spark)
+    sliced = df.repartitionByRange(n, *group_sort, *order_cols).withColumn(_SLICE, F.spark_partition_id()).checkpoint()
 
     frame_end = Window.currentRow if inclusive else -1
     in_slice = Window.partitionBy(_SLICE, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)

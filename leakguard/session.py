@@ -45,6 +45,15 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder; returns that folder."""
+    root = shared_dir(spark)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, e.g. ``work_dir(spark, "leakguard", "bronze")``."""
     return "/".join([shared_dir(spark), *parts])

@@ -97,3 +97,18 @@ def test_upsert_matches_brute_force_and_is_order_free(spark, odd_dir, tmp_path):
             merge.merge_into_store(spark, path, good.filter(F.col("received_at") == at))
     stored = store.read(spark, path, merge.FIELDS).toPandas()
     assert _rows(stored) == _rows(want)
+
+
+def test_file_redeliveries_on_made_up_deliveries(spark):
+    from leakguard.operators.deliveries import file_redeliveries
+
+    t1, t2, t3 = T, T + dt.timedelta(days=7), T + dt.timedelta(days=9)
+    rows = [
+        ("same.csv", 1, "h", t1), ("same.csv", 2, "a", t1), ("same.csv", 1, "h", t2), ("same.csv", 2, "a", t2),
+        ("diff.csv", 1, "h", t1), ("diff.csv", 2, "a", t1), ("diff.csv", 1, "h", t3), ("diff.csv", 2, "b", t3),
+        ("short.csv", 1, "h", t1), ("short.csv", 2, "a", t1), ("short.csv", 1, "h", t2),
+        ("once.csv", 1, "h", t1),
+    ]
+    df = spark.createDataFrame(rows, schemas.ORDER_FILES)
+    got = {r.file_name: (r.deliveries, r.first_received_at, r.last_received_at, r.identical) for r in file_redeliveries(df).collect()}
+    assert got == {"same.csv": (2, t1, t2, True), "diff.csv": (2, t1, t3, False), "short.csv": (2, t1, t2, False)}
