@@ -252,6 +252,18 @@ def gold_margin_performance(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def customer_leakage_totals(silver_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per (customer, country): order count, rounded revenue and rounded leakage; the rows that get ranked."""
+    sums = customer_order_sums(silver_orders, customers)
+    return sums.select(
+        "customer_id",
+        "country",
+        F.col("_orders").cast("bigint").alias("total_orders"),
+        r2(F.col("_t")).alias("total_revenue"),
+        r2(F.col("_l")).alias("total_leakage"),
+    )
+
+
 def gold_customer_leakage_ranked(
     silver_orders: DataFrame,
     customers: DataFrame,
@@ -273,15 +285,7 @@ def gold_customer_leakage_ranked(
     Ranks are computed by ``rank_in_group``, which never sorts a whole country in
     one task.
     """
-    sums = customer_order_sums(silver_orders, customers)
-    base = sums.select(
-        "customer_id",
-        "country",
-        F.col("_orders").cast("bigint").alias("total_orders"),
-        r2(F.col("_t")).alias("total_revenue"),
-        r2(F.col("_l")).alias("total_leakage"),
-    )
-    ranked = rank_in_group(base, ["country"], "total_leakage")
+    ranked = rank_in_group(customer_leakage_totals(silver_orders, customers), ["country"], "total_leakage")
     position = (F.col("rank_asc") if worst_is_high else F.col("rank_desc")) - 1
     span = F.col("group_rows") - 1
     pos_dec, span_dec = position.cast("decimal(20,0)"), span.cast("decimal(20,0)")
@@ -306,6 +310,7 @@ def gold_customer_leakage_ranked(
 __all__ = [
     "RESULT",
     "category_leakage",
+    "customer_leakage_totals",
     "customer_order_sums",
     "discount_abuse",
     "discount_abuse_measures",

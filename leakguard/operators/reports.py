@@ -90,13 +90,15 @@ def risk_by_country(ranked: DataFrame) -> DataFrame:
     )
 
 
-def high_revenue_high_risk(ranked: DataFrame) -> DataFrame:
+def high_revenue_high_risk(ranked: DataFrame, unranked: DataFrame | None = None) -> DataFrame:
     """'High' tier customers whose revenue exceeds the exact mean revenue of all ranked rows.
 
     revenue > sum / count is tested as revenue x count > sum, so the mean is never
-    rounded; both come from one scalar subquery.
+    rounded; both come from one scalar subquery. The mean does not depend on the
+    ranks, so a caller holding the rows before ranking (``unranked``, the same rows)
+    can pass them and spare the subquery a second ranking.
     """
-    stats = ranked.agg(
+    stats = (unranked if unranked is not None else ranked).agg(
         F.struct(F.sum("total_revenue").alias("total"), F.count("total_revenue").alias("n")).alias("s")
     ).scalar()
     above = F.col("total_revenue") * stats.getField("n") > stats.getField("total")

@@ -113,7 +113,10 @@ def risk_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_revenue_high_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.high_revenue_high_risk(gold_customer_leakage_ranked(spark, tables_dir))
+    orders, customers = silver_orders(spark, tables_dir), src.customers(spark, tables_dir)
+    return reports.high_revenue_high_risk(
+        gold.gold_customer_leakage_ranked(orders, customers), gold.customer_leakage_totals(orders, customers)
+    )
 
 
 def percentile_range(spark: SparkSession, tables_dir: str) -> DataFrame:
