@@ -123,7 +123,7 @@ def discount_abuse(silver_orders: DataFrame, group_col, max_avg: Decimal, max_le
 
 
 def discount_abuse_measures(sums: DataFrame, max_avg: Decimal, max_leak: Decimal) -> DataFrame:
-    """Turn per-channel sums (_dsum, _dn, _d, _l, total_orders) into the published measures.
+    """Turn per-channel sums (_dsum, _dn, _d, _l, total_orders) into the channel measures.
 
     The flag tests the exact mean (sum > max_avg x count) and the unrounded leakage.
     """
@@ -195,7 +195,7 @@ def gold_customer_risk_profile(
 
     ``risk_category`` on the unrounded leakage L: 'High' when L > ``high`` and there
     are more than ``min_orders`` orders; 'Medium' when ``medium`` <= L <= ``high``;
-    else 'Low'. So a leakage above ``high`` with few orders is 'Low', as published.
+    else 'Low'. So a leakage above ``high`` with few orders is 'Low' by design of the tiers.
     ``discount_mismatch_count`` counts every order whose status is not 'Ok',
     invalid discounts included.
     """
@@ -277,7 +277,7 @@ def gold_customer_leakage_ranked(
     ties share a rank. p = (rank - 1) / (rows in country - 1), 0 for a lone row;
     'High' when p >= ``high``, 'Medium' when p >= ``medium``, else 'Low'.
 
-    By default this keeps the published orientation, in which the largest leaker
+    By default this keeps the established orientation, in which the largest leaker
     of a country gets p = 0 and therefore 'Low'. With ``worst_is_high=True`` p is
     computed from the ascending position instead (NULL leakage counting as the
     smallest), so the largest leaker gets p = 1 and 'High'; the rank is unchanged.

@@ -40,7 +40,7 @@ def latest_delivered(good_rows: DataFrame) -> DataFrame:
 
 
 def as_stored(orders: DataFrame) -> DataFrame:
-    """Original orders in the stored layout (no delivery origin)."""
+    """Orders as loaded, in the stored layout (no delivery origin)."""
     return orders.select(
         *FIELDS,
         F.lit(None).cast("timestamp_ntz").alias("_src_received_at"),

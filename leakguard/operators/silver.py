@@ -48,7 +48,7 @@ def silver_orders(
 ) -> DataFrame:
     """Recompute each order's discounted total and flag invalid discounts and undercharges.
 
-    ``expected_tota_usd`` (the name is kept as published) is subtotal x (1 - discount/100)
+    ``expected_tota_usd`` (the misspelt name is part of the output layout) is subtotal x (1 - discount/100)
     as decimal(21,8); ``discount_diff_usd`` is expected minus charged (decimal(22,8)),
     positive when the customer was undercharged. ``discount_status``, first match wins:
     'Invalid_Discount' for a discount below 0 or above ``max_discount``;

@@ -140,7 +140,7 @@ def _split_rows(parsed: DataFrame, good: bool, columns: list[str]) -> DataFrame:
 
 
 def good_order_rows(parsed: DataFrame) -> DataFrame:
-    """Good rows in the published layout: delivery identity, then the ten typed order fields."""
+    """Good rows in the output layout: delivery identity, then the ten typed order fields."""
     return _split_rows(parsed, True, ["file_name", "line_no", "received_at", *FIELDS])
 
 

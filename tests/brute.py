@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import re
 from decimal import Decimal, InvalidOperation
@@ -17,7 +16,7 @@ FIELDS = ["order_id", "customer_id", "order_time", "payment_method", "discount_p
 
 def _tokens(text: str):
     """Raw tokens split on commas outside quotes, or None when quoting is malformed."""
-    out, cur, i, quoted_field = [], "", 0, False
+    out, cur, i = [], "", 0
     while i <= len(text):
         if i == len(text) or text[i] == ",":
             out.append(cur)
@@ -45,7 +44,6 @@ def _tokens(text: str):
             return None
         cur += text[i]
         i += 1
-    del quoted_field
     return out
 
 
@@ -104,6 +102,3 @@ def is_data(line_no: int, line: str) -> bool:
     text = text[1:] if text.startswith("﻿") else text
     return line_no != 1 and text != ""
 
-
-def reference_csv_split(text: str):
-    return next(csv.reader([text]))
