@@ -46,3 +46,31 @@ def test_audit_stores_thirty_tables_and_reruns(spark, small_dir):
     second = {r.result_name: r.row_count for r in jobs.revenue_leakage_audit(spark, small_dir).collect()}
     assert first == second
     assert first["gold_customer_risk_profile"] == jobs.gold_customer_risk_profile(spark, small_dir).count()
+
+
+def test_incremental_refresh_equals_full_recompute(spark, odd_dir):
+    from leakguard.operators import gold, merge, silver
+    from leakguard.sources import order_files
+
+    first = normalize(jobs.incremental_customer_risk_refresh(spark, odd_dir).collect())
+    again = normalize(jobs.incremental_customer_risk_refresh(spark, odd_dir).collect())
+    assert first == again
+    good = order_files.good_order_rows(order_files.parse_order_lines(src.order_files(spark, odd_dir)))
+    merged = merge.upsert_orders(src.orders(spark, odd_dir), good)
+    full = gold.gold_customer_risk_profile(silver.silver_orders(merged), src.customers(spark, odd_dir))
+    assert first == normalize(full.collect())
+
+
+def test_refresh_rewrites_only_touched_customers(spark, odd_dir, tmp_path):
+    from leakguard.operators import gold, merge, silver
+    from leakguard.sources import order_files, store
+
+    orders, customers = src.orders(spark, odd_dir), src.customers(spark, odd_dir)
+    good = order_files.good_order_rows(order_files.parse_order_lines(src.order_files(spark, odd_dir)))
+    cut = good.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    orders_path, profiles_path = str(tmp_path / "orders"), str(tmp_path / "profiles")
+    store.write_all(merge.as_stored(orders), orders_path, "order_id")
+    audit.refresh_customer_risk(spark, orders_path, profiles_path, good.filter(F.col("received_at") <= cut), customers)
+    refreshed = audit.refresh_customer_risk(spark, orders_path, profiles_path, good, customers)
+    full = gold.gold_customer_risk_profile(silver.silver_orders(merge.upsert_orders(orders, good)), customers)
+    assert normalize(refreshed.collect()) == normalize(full.collect())
