@@ -47,6 +47,16 @@ LABELLED = """
  3 1.00  40 0.00  35 0.00   1  1
  9 0.00   1 0.00   8 0.00   1  1
 80 0.05   7 0.00   0 0.00   1  1
+ 3 0.00   2 1.00   3 0.33   1  1
+ 3 0.33   3 0.00   1 0.00   1  1
+ 1 0.00   3 0.33   1 0.00   1  1
+ 4 0.00   1 1.00   1 1.00   1  1
+ 2 0.00   0 0.00   2 1.00   1  1
+ 5 0.20   5 1.00   4 1.00   1  1
+ 8 1.00   9 1.00   7 1.00   1  1
+ 1 0.00   0 0.00   0 0.00   1  1
+ 6 0.00  70 0.10   1 1.00   1  1
+25 0.80   1 1.00   0 0.00   1  1
  1 1.00   0 0.00   1 1.00  -1  0
  2 1.00   1 1.00   1 1.00  -1  0
  8 0.00   1 1.00  10 0.00  -1  0
@@ -55,7 +65,19 @@ LABELLED = """
 10 0.00  70 0.00   0 0.00  -1  0
 35 0.20   5 0.00   3 1.00  -1  0
  4 0.00  12 0.00   2 1.00  -1  0
+90 0.00  40 0.00  50 0.00  -1  0
+ 6 0.00   1 1.00   3 0.00  -1  0
+ 3 0.00   0 0.00  44 0.00  -1  0
+ 1 0.00   1 0.00   1 0.00  -1  0
+15 0.00  66 0.00  71 0.00  -1  0
+70 0.00   2 0.00   0 0.00  -1  0
+12 0.00  30 0.00   9 0.00  -1  0
+33 0.00   6 0.00  28 0.00  -1  0
 50 0.02  45 0.00  61 0.00   0  1
+40 0.00   0 0.00   0 0.00   0  1
+25 0.00   1 1.00   3 0.00   0  1
+31 0.05  12 0.00   4 1.00   0  1
+18 0.00   6 0.00  20 0.00   0  1
 28 0.00  33 0.00  40 0.04   0  1
 22 0.10  60 0.00  16 0.00   0  1
 70 0.00   3 1.00   2 1.00   0  1

@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard.llm.batches import texts
 
 UNKNOWN = "und"
-#: Labelled texts that each language is learnt from, at most. They are read whole.
+#: Labelled texts that each language is learnt from, give or take the luck of the draw. They are read whole.
 SAMPLE_TEXTS = 1000
 #: Three-byte contexts kept, the most frequent first; rarer ones fall back to two bytes.
 LONG_CONTEXTS = 8192
@@ -149,23 +149,20 @@ def build_model(grams: dict[str, tuple[np.ndarray, np.ndarray]]) -> PpmModel:
 
 
 def train(labelled: DataFrame, key: str, text: str = "text", lang: str = "lang", sample: int = SAMPLE_TEXTS) -> PpmModel | None:
-    """Learn from up to ``sample`` whole texts of each language, chosen by a hash of ``key``.
+    """Learn from about ``sample`` whole texts of each language, drawn by a hash of ``key``.
+
+    A language with no more texts than that is learnt from all of them.
 
     Rows without a text or a language are left out. Returns None if there is nothing to learn from.
     """
     rows = labelled.select(F.col(f"`{key}`").alias("key"), F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = (
-        rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("key", "lang")
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= sample)
-        .select("key", "lang")
-        .distinct()
-    )
-    # ``chosen`` has at most ``sample`` keys for each language.
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # One row per language: which share of its rows makes up the sample.
+    shares = rows.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
+    drawn = F.pmod(F.xxhash64("key"), F.lit(1 << 31)) < F.col("share") * (1 << 31)
     counted = (
-        rows.join(F.broadcast(chosen), ["key", "lang"])
+        rows.join(F.broadcast(shares), "lang")
+        .where(drawn)
         .select("lang", "text")
         .mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")

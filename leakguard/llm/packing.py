@@ -102,10 +102,10 @@ class LevelPacker:
     def level_for(self, size: int) -> int:
         """The level to put ``size`` tokens on top of; 0 is a new window. Ties go to the fullest."""
         n = self.counts
-        # Moving a window from level h to h + size changes the sum of squares by twice this.
-        change = n[size:] - n[: self.window + 1 - size] + 1
+        # What moving a window from level h to h + size adds to the sum of squares.
+        change = 2 * (n[size:] - n[: self.window + 1 - size]) + 2
         change[-1] -= 1  # a full window is closed and counts no more
-        change[0] = n[size] if size < self.window else 0
+        change[0] = 2 * n[size] + 1  # a new window leaves no level
         usable = n[: len(change)] > 0
         usable[0] = True
         change = np.where(usable, change, np.iinfo(np.int64).max)

@@ -3,7 +3,7 @@
 Two histograms describe a text: its bytes by class of character, and its words by common
 word of the language (one bin for all others). References are the same histograms over
 every document of a language. A text is rejected when the Jensen-Shannon distance between
-its histogram and the nearest language's is too large; texts too short for a histogram to
+its histogram and its language's is too large; texts too short for a histogram to
 mean much are only held to the simple rules.
 """
 
@@ -47,16 +47,17 @@ class Limits:
     max_repeated_percent: int = 50
     #: Histograms of shorter texts are not judged.
     min_class_bytes: int = 200
-    min_histogram_words: int = 50
+    min_histogram_words: int = 100
     #: Jensen-Shannon distances, from 0 (equal) to 1 (nothing in common).
-    max_class_distance: float = 0.3
-    max_word_distance: float = 0.42
+    max_class_distance: float = 0.32
+    max_word_distance: float = 0.3
 
 
 @dataclass(frozen=True)
 class References:
-    """By language: shares of the character classes; common words; their shares, others last."""
+    """The languages, in order, and for each: shares of the character classes; common words; their shares, others last."""
 
+    languages: tuple[str, ...]
     classes: np.ndarray
     words: tuple[tuple[bytes, ...], ...]
     shares: tuple[np.ndarray, ...]
@@ -126,6 +127,7 @@ def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     languages = sorted(x for x, n in by_class.items() if n.sum())
     words_of = [tuple(sorted(by_word[x])) for x in languages]
     return References(
+        tuple(languages),
         np.array([by_class[x] / by_class[x].sum() for x in languages]).reshape(-1, N_CLASSES),
         tuple(words_of),
         tuple(
@@ -163,24 +165,29 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _nearest(counts: list[np.ndarray], references: list[np.ndarray]) -> np.ndarray:
-    """Distance of each text to its nearest reference; counts: a matrix (texts, bins) for each."""
-    return np.min(
-        [jensen_shannon(c / np.maximum(c.sum(axis=1, keepdims=True), 1), r) for c, r in zip(counts, references, strict=True)],
-        axis=0,
-    )
+def _distances(counts: list[np.ndarray], references: list[np.ndarray], own: np.ndarray) -> np.ndarray:
+    """Distance of each text to the reference of its language, or to the nearest one if ``own`` is -1.
+
+    counts: for each language, a matrix of texts and bins.
+    """
+    every = np.array([jensen_shannon(c / np.maximum(c.sum(axis=1, keepdims=True), 1), r) for c, r in zip(counts, references, strict=True)])
+    return np.where(own >= 0, every[own, np.arange(len(own))], every.min(axis=0))
 
 
-def judge(docs: DataFrame, references: References, keep: list[str], text: str = "text", limits: Limits | None = None) -> DataFrame:
+def judge(docs: DataFrame, references: References, keep: list[str], text: str = "text", lang: str = "lang", limits: Limits | None = None) -> DataFrame:
     """Measure and judge each row's whole text; every input row gives one row.
 
+    A text is compared with the reference of its language, or with the nearest one if that is
+    null or has none.
+
     Returns the columns ``keep``; ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``; ``class_distance`` and ``word_distance`` (null where the text is too
     short, or no language is known); ``base_failed`` and ``kept``. A null text counts as empty:
     it has no words and fails the simple rules.
     """
     limits = limits or Limits()
-    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col(f"`{text}`").alias("text"))
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
+    number_of = {x: i for i, x in enumerate(references.languages)}
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     schema = (
         f"row {row.schema['row'].dataType.simpleString()}, {', '.join(f'{c} long' for c in counts)}, "
@@ -208,15 +215,16 @@ def judge(docs: DataFrame, references: References, keep: list[str], text: str =
                 )
                 classes[i] = class_counts(t)
                 found = Counter(t.lower().split())
-                for own, out in zip(references.words, common, strict=True):
-                    out[i, :-1] = [found[w] for w in own]
+                for listed, out in zip(references.words, common, strict=True):
+                    out[i, :-1] = [found[w] for w in listed]
                     out[i, -1] = len(words) - out[i, :-1].sum()
             n = table[:, 0]
             failed = (n < limits.min_words) | (100 * table[:, 4] > limits.max_repeated_percent * n)
             short = (classes.sum(axis=1) < limits.min_class_bytes) | no_language
             few = (n < limits.min_histogram_words) | no_language
-            by_class = np.zeros(len(data)) if no_language else _nearest([classes] * len(common), list(references.classes))
-            by_word = np.zeros(len(data)) if no_language else _nearest(common, list(references.shares))
+            own = np.array([number_of.get(x, -1) for x in batch["lang"].to_pylist()], int)
+            by_class = np.zeros(len(data)) if no_language else _distances([classes] * len(common), list(references.classes), own)
+            by_word = np.zeros(len(data)) if no_language else _distances(common, list(references.shares), own)
             odd = (~short & (by_class > limits.max_class_distance)) | (~few & (by_word > limits.max_word_distance))
             yield pa.RecordBatch.from_arrays(
                 [
