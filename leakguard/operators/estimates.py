@@ -47,7 +47,9 @@ def sampled_revenue_leakage_estimate(silver_items: DataFrame, fraction: float =
     Each line is kept independently with probability ``fraction`` (the same seed keeps
     the same lines). The estimate of a total is (sum over kept lines) / fraction, and
     its variance under Poisson sampling is (1 - f) / f^2 x (sum of squares over kept
-    lines); the interval is estimate +- 1.96 standard errors. NULL amounts count as 0.
+    lines); the interval is estimate +- 1.96 standard errors. A small sample may hold none
+    of the few lines with large differences, so the squares count one more line with the
+    largest amount in the sample. NULL amounts count as 0.
     """
     f = float(fraction)
     kept = silver_items.sample(withReplacement=False, fraction=f, seed=seed)
@@ -55,10 +57,11 @@ def sampled_revenue_leakage_estimate(silver_items: DataFrame, fraction: float =
     r = F.coalesce(F.col("line_total_usd"), F.lit(0)).cast("double")
     values = kept.select(e.alias("expected_revenue"), r.alias("realized_revenue"), (e - r).alias("revenue_diff"))
     measures = ("expected_revenue", "realized_revenue", "revenue_diff")
+    largest = F.max(F.greatest(F.abs("expected_revenue"), F.abs("realized_revenue")))
     sums = values.agg(
         F.count(F.lit(1)).alias("sample_rows"),
         *[F.sum(m).alias(f"s_{m}") for m in measures],
-        *[F.sum(F.col(m) * F.col(m)).alias(f"q_{m}") for m in measures],
+        *[(F.sum(F.col(m) * F.col(m)) + largest * largest).alias(f"q_{m}") for m in measures],
     )
     rows = sums.select(
         "sample_rows",

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakguard.functions.money import RESULT, dec, exact_mean, pct, r2, ratio_percentile
+from leakguard.functions.text import folded
 from leakguard.operators.ranking import rank_in_group
 from leakguard.operators.silver import ORDER_OK
 
@@ -254,7 +255,10 @@ def gold_margin_performance(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_leakage_totals(silver_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per (customer, country): order count, rounded revenue and rounded leakage; the rows that get ranked."""
-    sums = customer_order_sums(silver_orders, customers)
+    return _ranked_columns(customer_order_sums(silver_orders, customers))
+
+
+def _ranked_columns(sums: DataFrame) -> DataFrame:
     return sums.select(
         "customer_id",
         "country",
@@ -264,12 +268,26 @@ def customer_leakage_totals(silver_orders: DataFrame, customers: DataFrame) -> D
     )
 
 
+def customer_leakage_totals_folded(silver_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """As ``customer_leakage_totals``, with spellings of a country that differ in case or accents taken as one.
+
+    Only the distinct spellings are folded; each customer's sums are then added up.
+    """
+    sums = customer_order_sums(silver_orders, customers)
+    spellings = customers.select(F.col("country").alias("_spelling")).distinct().withColumn("_folded", folded(F.col("_spelling")))
+    joined = sums.join(spellings, F.col("country").eqNullSafe(F.col("_spelling")))
+    return _ranked_columns(
+        joined.groupBy("customer_id", F.col("_folded").alias("country")).agg(*[F.sum(c).alias(c) for c in ("_orders", "_t", "_l")])
+    )
+
+
 def gold_customer_leakage_ranked(
     silver_orders: DataFrame,
     customers: DataFrame,
     high: Decimal = Decimal("0.90"),
     medium: Decimal = Decimal("0.70"),
     worst_is_high: bool = False,
+    fold_countries: bool = False,
 ) -> DataFrame:
     """Rank ordering customers by leakage within their country, with a percentile and a relative tier.
 
@@ -282,10 +300,13 @@ def gold_customer_leakage_ranked(
     computed from the ascending position instead (NULL leakage counting as the
     smallest), so the largest leaker gets p = 1 and 'High'; the rank is unchanged.
 
+    With ``fold_countries=True`` countries are compared without regard to case or accents.
+
     Ranks are computed by ``rank_in_group``, which never sorts a whole country in
     one task.
     """
-    ranked = rank_in_group(customer_leakage_totals(silver_orders, customers), ["country"], "total_leakage")
+    totals = customer_leakage_totals_folded if fold_countries else customer_leakage_totals
+    ranked = rank_in_group(totals(silver_orders, customers), ["country"], "total_leakage")
     position = (F.col("rank_asc") if worst_is_high else F.col("rank_desc")) - 1
     span = F.col("group_rows") - 1
     pos_dec, span_dec = position.cast("decimal(20,0)"), span.cast("decimal(20,0)")
@@ -311,6 +332,7 @@ __all__ = [
     "RESULT",
     "category_leakage",
     "customer_leakage_totals",
+    "customer_leakage_totals_folded",
     "customer_order_sums",
     "discount_abuse",
     "discount_abuse_measures",

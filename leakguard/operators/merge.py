@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard import schemas
+from leakguard.session import ensure_checkpoint_dir
 from leakguard.sources import store
 
 FIELDS = schemas.columns("shop_orders")
@@ -74,18 +75,17 @@ def changed_orders(current: DataFrame, winners: DataFrame) -> DataFrame:
     ).select(*STORED)
 
 
-def merge_into_store(spark: SparkSession, path: str, good_rows: DataFrame, buckets: int = store.DEFAULT_BUCKETS) -> int:
+def merge_into_store(spark: SparkSession, path: str, good_rows: DataFrame) -> int:
     """Merge delivered rows into the stored orders table at ``path``; returns the buckets rewritten.
 
-    Only buckets holding changed order ids are read and rewritten.
+    The deliveries are read once, and only buckets that hold delivered order ids are read.
     """
-    current = spark.read.parquet(path)
-    winners = latest_delivered(good_rows)
-    applied = changed_orders(current.select(*STORED), winners)
-    touched = store.touched_buckets(applied, "order_id", buckets)
-    if not touched:
-        return 0
-    affected = store.read_buckets(spark, path, touched).select(*STORED)
-    rebuilt = affected.join(applied.select("order_id"), "order_id", "left_anti").unionByName(applied)
-    store.replace_buckets(rebuilt, path, "order_id", buckets)
+    ensure_checkpoint_dir(spark)
+    winners = latest_delivered(good_rows).checkpoint()
+    delivered = store.read(spark, path, STORED, store.touched_buckets(spark, path, winners))
+    applied = changed_orders(delivered, winners).checkpoint()
+    touched = store.touched_buckets(spark, path, applied)
+    if touched:
+        affected = store.read(spark, path, STORED, touched)
+        store.replace_buckets(affected.join(applied.select("order_id"), "order_id", "left_anti").unionByName(applied), path, touched)
     return len(touched)

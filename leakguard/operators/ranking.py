@@ -112,28 +112,31 @@ def rank_in_group(df: DataFrame, group_cols: list[str], value_col: str) -> DataF
     * ``rank_asc``: 1 + rows with a strictly smaller value, NULL values counting
       as the smallest.
 
-    The values are first counted per (group, value), so repeated values collapse
-    before the range shuffle; the counts are then joined back to the rows.
+    Equal values are first counted, so that each is ranked once. Counts of whole units
+    (dollars) then place each unit within its group, and a value is ranked only among those
+    of its own unit. So no task holds more of a group than one row for each unit.
     """
-    counted = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = prefix_sums(
-        counted,
-        group_cols,
-        [F.col(value_col).asc_nulls_first()],
-        {"_before": F.col("_n")},
-        inclusive=False,
+    keys = [*group_cols, value_col]
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_unit", F.floor(value_col))
+    units = counted.groupBy(*group_cols, "_unit").agg(F.sum("_n").alias("_in_unit"))
+    group = Window.partitionBy(*group_cols)
+    before = (Window.unboundedPreceding, -1)
+    lower_units = group.orderBy(F.col("_unit").asc_nulls_first()).rowsBetween(*before)
+    placed = units.select(
+        *group_cols,
+        "_unit",
+        F.coalesce(F.sum("_in_unit").over(lower_units), F.lit(0)).alias("_below"),
+        F.sum("_in_unit").over(group).alias("group_rows"),
     )
-    group_rows = counted.groupBy(*group_cols).agg(F.sum("_n").alias("group_rows"))
-    before = F.coalesce(F.col("_before"), F.lit(0))
-    stats = ordered.join(group_rows, on=[ordered[c].eqNullSafe(group_rows[c]) for c in group_cols], how="inner").select(
-        *[ordered[c] for c in group_cols],
-        ordered[value_col],
-        F.col("group_rows"),
-        (F.col("group_rows") - before - F.col("_n") + 1).alias("rank_desc"),
-        (before + 1).alias("rank_asc"),
+    in_unit = Window.partitionBy(*group_cols, "_unit").orderBy(F.col(value_col).asc_nulls_first()).rowsBetween(*before)
+    inside = counted.withColumn("_inside", F.coalesce(F.sum("_n").over(in_unit), F.lit(0)))
+    smaller = F.col("_below") + F.col("_inside")
+    stats = inside.join(placed, on=[inside[c].eqNullSafe(placed[c]) for c in (*group_cols, "_unit")]).select(
+        *[inside[c] for c in keys],
+        "group_rows",
+        (F.col("group_rows") - smaller - F.col("_n") + 1).alias("rank_desc"),
+        (smaller + 1).alias("rank_asc"),
     )
-    keys = [*group_cols, value_col]
-    cond = [df[c].eqNullSafe(stats[c]) for c in keys]
-    return df.join(stats, on=cond, how="inner").select(
+    return df.join(stats, on=[df[c].eqNullSafe(stats[c]) for c in keys]).select(
         df["*"], stats["group_rows"], stats["rank_desc"], stats["rank_asc"]
     )

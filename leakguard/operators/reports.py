@@ -160,7 +160,7 @@ def leakage_pareto_products(product_leakage: DataFrame, share: Decimal = Decimal
     ]
     running = prefix_sums(positive, [], order, {"cumulative_leakage": F.col("revenue_leakage")})
     before = F.col("cumulative_leakage") - F.col("revenue_leakage")
-    return running.filter(before < F.lit(share) * total).select(
+    return running.filter(before < F.lit(share) * total).orderBy(*order).select(
         "product_id",
         "product_name",
         "product_category",

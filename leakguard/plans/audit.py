@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard.operators import gold, merge, quality, reports, silver
-from leakguard.session import work_dir
+from leakguard.session import ensure_checkpoint_dir, work_dir
 from leakguard.sources import catalog, store
 
 
@@ -107,40 +107,39 @@ def revenue_leakage_audit(
     return out
 
 
+def changed_customers(spark: SparkSession, orders_path: str, since: int) -> DataFrame:
+    """Customers with an order row that came, went or changed after a version of the stored orders."""
+    before, now = store.manifest(spark, orders_path, since), store.manifest(spark, orders_path)
+    numbers = [b for b in range(now.buckets) if before.folders.get(b) != now.folders.get(b)]
+    old = store.read(spark, orders_path, merge.FIELDS, numbers, since)
+    new = store.read(spark, orders_path, merge.FIELDS, numbers, now.version)
+    changed = old.exceptAll(new).select("customer_id").union(new.exceptAll(old).select("customer_id"))
+    return changed.where(F.col("customer_id").isNotNull()).distinct()
+
+
 def refresh_customer_risk(
     spark: SparkSession, orders_path: str, profiles_path: str, good_rows: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Merge delivered orders and refresh only the stored risk profiles of customers they touch.
 
-    Order of steps makes a stopped run safe to repeat: the profiles are rebuilt
-    from the merged orders *before* the orders table is rewritten, so a rerun
-    sees the same pending changes and produces the same tables; once the orders
-    are merged, a rerun finds nothing to change and touches nothing.
+    The stored profiles note which version of the stored orders they reflect. A refresh starts
+    from there, so it also picks up orders merged by other jobs, and can be repeated after a stop.
     """
-    current = spark.read.parquet(orders_path).select(*merge.STORED)
-    winners = merge.latest_delivered(good_rows)
-    applied = merge.changed_orders(current, winners)
-    merged = merge.merge_rows(current, winners)
-
-    if not store.exists(spark, profiles_path):
-        profiles = gold.gold_customer_risk_profile(silver.silver_orders(merged.select(*merge.FIELDS)), customers)
-        store.write_all(profiles, profiles_path, "customer_id")
-    else:
-        before = current.join(applied.select("order_id"), "order_id", "left_semi").select("customer_id")
-        touched = before.unionByName(applied.select("customer_id")).filter(F.col("customer_id").isNotNull()).distinct()
-        buckets = store.touched_buckets(touched, "customer_id")
-        if buckets:
-            in_buckets = touched.filter(store.bucket_of(F.col("customer_id")).isin(buckets))
-            their_orders = merged.select(*merge.FIELDS).join(in_buckets, "customer_id", "left_semi")
-            their_rows = customers.join(in_buckets, "customer_id", "left_semi")
-            recomputed = gold.gold_customer_risk_profile(silver.silver_orders(their_orders), their_rows)
-            kept = store.read_buckets(spark, profiles_path, buckets).drop(store.BUCKET).join(
-                in_buckets, "customer_id", "left_anti"
-            )
-            store.replace_buckets(kept.unionByName(recomputed), profiles_path, "customer_id")
+    ensure_checkpoint_dir(spark)
     merge.merge_into_store(spark, orders_path, good_rows)
-    columns = [
-        "customer_id", "country", "total_orders", "total_revenue", "total_discount_received",
-        "discount_mismatch_count", "total_dis_leakage", "leakage_pct_of_revenue", "risk_category",
-    ]
-    return store.read(spark, profiles_path, columns)
+    version = store.manifest(spark, orders_path).version
+    orders = store.read(spark, orders_path, merge.FIELDS, version=version)
+    notes = {"orders_version": str(version)}
+    stored = store.manifest(spark, profiles_path)
+    if stored is None:
+        profiles = gold.gold_customer_risk_profile(silver.silver_orders(orders), customers)
+        store.write_all(profiles, profiles_path, "customer_id", notes=notes)
+    elif stored.notes["orders_version"] != str(version):
+        touched = changed_customers(spark, orders_path, int(stored.notes["orders_version"])).checkpoint()
+        numbers = store.touched_buckets(spark, profiles_path, touched)
+        recomputed = gold.gold_customer_risk_profile(
+            silver.silver_orders(orders.join(touched, "customer_id", "left_semi")), customers.join(touched, "customer_id", "left_semi")
+        )
+        kept = store.read(spark, profiles_path, numbers=numbers).join(touched, "customer_id", "left_anti")
+        store.replace_buckets(kept.unionByName(recomputed), profiles_path, numbers, notes)
+    return store.read(spark, profiles_path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leakguard.operators import analytics, deliveries, estimates, gold, identity, merge, model, quality, reports, silver
 from leakguard.plans import audit
 from leakguard.session import work_dir
-from leakguard.sources import catalog, order_files, store
+from leakguard.sources import catalog, files, order_files, store
 from leakguard.sources import tables as src
 
 
@@ -74,6 +74,15 @@ def gold_customer_leakage_ranked_worst_high(spark: SparkSession, tables_dir: str
     )
 
 
+def gold_customer_leakage_ranked_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The within-country ranking with countries compared without regard to case or accents."""
+    return gold.gold_customer_leakage_ranked(silver_orders(spark, tables_dir), src.customers(spark, tables_dir), fold_countries=True)
+
+
+def leakage_by_payment_method_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.leakage_by_payment_method_monthly(silver_orders(spark, tables_dir))
+
+
 def category_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.category_leakage(silver_order_items(spark, tables_dir), src.products(spark, tables_dir))
 
@@ -311,13 +320,15 @@ def file_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.file_redeliveries(src.order_files(spark, tables_dir))
 
 
-def orders_store_path(spark: SparkSession, tables_dir: str) -> str:
-    return work_dir(spark, "leakguard", "orders", _dataset_key(tables_dir))
+def _stored_for(spark: SparkSession, tables_dir: str, kind: str, *inputs: str) -> str:
+    """Where what is derived from the input tables is stored; a reloaded table gets a new place."""
+    state = files.state_of(spark, *(src.table_path(tables_dir, name) for name in inputs))
+    return work_dir(spark, "leakguard", kind, f"{_dataset_key(tables_dir)}-{state}")
 
 
 def ensure_orders_store(spark: SparkSession, tables_dir: str) -> str:
     """The stored, bucketed orders table for this dataset, created from shop_orders when absent."""
-    path = orders_store_path(spark, tables_dir)
+    path = _stored_for(spark, tables_dir, "orders", "shop_orders")
     if not store.exists(spark, path):
         store.write_all(merge.as_stored(src.orders(spark, tables_dir)), path, "order_id")
     return path
@@ -343,6 +354,12 @@ def register_audit_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.register_audit_views(spark)
 
 
+def scan(spark: SparkSession, tables_dir: str, name: str = "gold_product_revenue_leakage") -> DataFrame:
+    """Store the bronze tables, define the audit views, and read one by name from a session of its own."""
+    register_audit_views(spark, tables_dir).collect()
+    return catalog.scan(spark.newSession(), name)
+
+
 def strict_load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store shop_orders as the bronze orders table only if no row breaks the key and length rules."""
     return audit.strict_load(spark, src.orders(spark, tables_dir), "shop_orders")
@@ -357,6 +374,6 @@ def revenue_leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_customer_risk_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge deliveries and refresh the stored customer risk profiles of the customers they touch."""
     path = ensure_orders_store(spark, tables_dir)
-    profiles = work_dir(spark, "leakguard", "risk_profiles", _dataset_key(tables_dir))
+    profiles = _stored_for(spark, tables_dir, "risk_profiles", "shop_orders", "customers")
     good = order_files.good_order_rows(_parsed_deliveries(spark, tables_dir))
     return audit.refresh_customer_risk(spark, path, profiles, good, src.customers(spark, tables_dir))

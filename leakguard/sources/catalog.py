@@ -60,10 +60,13 @@ def store_bronze_tables(spark: SparkSession, tables: dict[str, DataFrame], names
 
 
 def scan(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """A whole bronze table (``bronze_*``, from the namespace) or a registered view, by name."""
-    if name in BRONZE.values():
-        return spark.table(f"{namespace}.{name}")
-    return spark.table(name)
+    """A whole bronze table (``bronze_*``) or audit view by name, from any session on the same catalog."""
+    return spark.table(f"{namespace if name in BRONZE.values() else views_namespace(namespace)}.{name}")
+
+
+def views_namespace(namespace: str = DEFAULT_NAMESPACE) -> str:
+    """Where the audit views lie, apart from stored results of the same names."""
+    return f"{namespace}_views"
 
 
 # --- Spark SQL texts of the audit views ---------------------------------------
@@ -88,17 +91,18 @@ def _r2(expr: str) -> str:
 
 def view_sql(namespace: str = DEFAULT_NAMESPACE) -> dict[str, str]:
     """Name -> SQL text of the ten audit views, in dependency order."""
+    views = views_namespace(namespace)
     ns = namespace
     customer_sums = f"""
         SELECT c.customer_id, c.country, count(o.order_id) AS n, sum(o.total_usd) AS t,
                sum(o.subtotal_usd * o.discount_pct / 100) AS d, sum(o.discount_diff_usd) AS l,
                count(CASE WHEN o.discount_status <> 'Ok' THEN o.order_id END) AS mismatches
-        FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+        FROM {views}.silver_orders o JOIN {views}.silver_customers c ON o.customer_id = c.customer_id
         GROUP BY c.customer_id, c.country"""
-    product_pairs = """
+    product_pairs = f"""
         SELECT p.product_id, p.name AS product_name, p.category AS product_category, p.cost_usd,
                i.quantity, i.expected_linetotal_usd, i.line_total_usd
-        FROM silver_order_items i JOIN silver_products p ON i.product_id = p.product_id"""
+        FROM {views}.silver_order_items i JOIN {views}.silver_products p ON i.product_id = p.product_id"""
     return {
         "silver_order_items": f"""
             SELECT order_id, product_id, unit_price_usd, quantity, line_total_usd,
@@ -130,7 +134,7 @@ def view_sql(namespace: str = DEFAULT_NAMESPACE) -> dict[str, str]:
             SELECT current_date() AS analysis_date, {_r2('e')} AS total_expected_revenue,
                    {_r2('r')} AS total_realized_revenue, {_r2('e - r')} AS revenue_diff,
                    {_ratio('e - r', 'r', 100, 2)} AS revenue_leakage_pct
-            FROM (SELECT sum(expected_linetotal_usd) AS e, sum(line_total_usd) AS r FROM silver_order_items)""",
+            FROM (SELECT sum(expected_linetotal_usd) AS e, sum(line_total_usd) AS r FROM {views}.silver_order_items)""",
         "gold_product_revenue_leakage": f"""
             SELECT product_id, product_name, product_category, CAST(units AS BIGINT) AS total_unit_sold,
                    {_r2('e')} AS expected_revenue, {_r2('r')} AS realized_revenue, {_r2('e - r')} AS revenue_leakage,
@@ -145,7 +149,7 @@ def view_sql(namespace: str = DEFAULT_NAMESPACE) -> dict[str, str]:
                    {_r2('sum(discount_diff_usd)')} AS discount_leakage_usd,
                    CASE WHEN sum(discount_pct) > 40 * count(discount_pct) OR sum(discount_diff_usd) > 1000
                         THEN 'Yes' ELSE 'No' END AS discount_abuse_flag
-            FROM silver_orders GROUP BY source""",
+            FROM {views}.silver_orders GROUP BY source""",
         "gold_customer_risk_profile": f"""
             SELECT customer_id, country, n AS total_orders, {_r2('t')} AS total_revenue,
                    {_r2('d')} AS total_discount_received, mismatches AS discount_mismatch_count,
@@ -178,10 +182,11 @@ def view_sql(namespace: str = DEFAULT_NAMESPACE) -> dict[str, str]:
 
 def register_audit_views(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Define (or replace) the ten audit views by name; one row per view with its row count."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {views_namespace(namespace)}")
     for name, text in view_sql(namespace).items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
+        spark.sql(f"CREATE OR REPLACE VIEW {views_namespace(namespace)}.{name} AS {text}")
     counts = [
-        spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count"))
+        scan(spark, name, namespace).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count"))
         for name in view_sql(namespace)
     ]
     out = counts[0]

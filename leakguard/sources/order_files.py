@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from leakguard import schemas
 
 FIELDS = schemas.columns("shop_orders")
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_QUOTED = r'^"(?:[^"]|"")*"\z'
+# Possessive patterns read a field of any length in one go. A quoted part may hold commas.
+_TOKEN = r',((?:"(?:[^"]++|"")*+"|[^,"]++|")*+)'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL2 = r"^[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 # A whole line of well-formed fields: each either quoted (inner quotes doubled) or free of quotes.
-_WELL_QUOTED = r'^(?:"(?:[^"]|"")*"|[^",]*)(?:,(?:"(?:[^"]|"")*"|[^",]*))*\z'
+_WELL_QUOTED = r'^(?:,(?:"(?:[^"]++|"")*+"|[^",]*+))++\z'
 
 
 def clean_line(line: Column) -> Column:
@@ -42,7 +43,7 @@ def clean_line(line: Column) -> Column:
 def _field(token: Column) -> tuple[Column, Column]:
     """(value, well_formed) of one raw CSV token; a stray quote makes it malformed."""
     quoted = token.rlike(_QUOTED)
-    unquoted = F.regexp_replace(F.regexp_extract(token, r'^"(.*)"\z', 1), '""', '"')
+    unquoted = F.regexp_replace(F.regexp_extract(token, r'(?s)^"(.*)"\z', 1), '""', '"')
     value = (
         F.when(quoted, unquoted)
         .when((token == "") | (token == "\\N"), F.lit(None).cast("string"))
@@ -79,7 +80,7 @@ def classify_lines(order_files: DataFrame) -> DataFrame:
     data = order_files.withColumn("_text", text).withColumn(
         "is_data", (F.col("line_no") != 1) & (F.col("_text") != "")
     )
-    data = data.withColumn("_tok", F.split(F.col("_text"), _SPLIT, -1))
+    data = data.withColumn("_tok", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(_TOKEN), F.lit(1)))
     raw = {name: _field(F.try_element_at(F.col("_tok"), F.lit(i + 1)))[0] for i, name in enumerate(FIELDS)}
     data = data.select(
         "file_name", "line_no", "received_at", "line", "is_data", "_text",
@@ -106,7 +107,7 @@ def classify_lines(order_files: DataFrame) -> DataFrame:
     limits = schemas.TEXT_LIMITS["shop_orders"]
     checks: list[tuple[Column, str]] = [
         (F.col("_n") != len(FIELDS), "field_count"),
-        (~F.col("_text").rlike(_WELL_QUOTED), "bad_quoting"),
+        (~F.concat(F.lit(","), "_text").rlike(_WELL_QUOTED), "bad_quoting"),
         (r["order_id"].isNull(), "null_order_id"),
     ]
     for name in ("order_id", "customer_id", "order_time", "discount_pct", "subtotal_usd", "total_usd"):

@@ -1,17 +1,26 @@
 """Bucketed Parquet tables that are merged in place.
 
-A stored table is partitioned by a hash bucket of its key. A merge reads only
-the buckets its changes fall into, rebuilds them, and writes them back with
-dynamic partition overwrite, so the cost of a merge follows the size of the
-change rather than the size of the table. Each bucket is replaced by a rename
-at job commit: a failed or interrupted job leaves the table as it was, and
-rerunning it gives the same table.
+A stored table is split by a hash bucket of its key. A merge reads only the buckets its
+changes fall into, writes them anew into a folder of its own, and then switches to a new
+manifest: a small file that names the folder of each bucket. Readers follow the newest
+manifest, so a merge takes effect at once or, if it stops before, not at all. The manifest
+also holds the number of buckets, so a table keeps the one it was made with.
+
+Earlier bucket folders and manifests stay, and any earlier version can be read. One job may
+write to a table at a time; a second one fails when it tries to switch.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from leakguard.sources import files
 
 BUCKET = "_bucket"
 # Size the bucket count so one bucket holds roughly 0.5-1 GB of the table: a merge
@@ -19,44 +28,83 @@ BUCKET = "_bucket"
 DEFAULT_BUCKETS = 16
 
 
-def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table: where each bucket that has rows lies, and notes of the job that wrote it."""
+
+    version: int
+    key: str
+    buckets: int
+    schema: dict
+    folders: dict[int, str]
+    notes: dict[str, str] = field(default_factory=dict)
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def manifest(spark: SparkSession, path: str, version: int | None = None) -> Manifest | None:
+    """The newest manifest of a table, or that of a version; None if there is no such table."""
+    if version is None:
+        versions = [int(n[9:-5]) for n in files.names(spark, path) if n.startswith("manifest-") and n.endswith(".json")]
+        if not versions:
+            return None
+        version = max(versions)
+    found = json.loads(files.read_text(spark, f"{path}/manifest-{version:09d}.json"))
+    return Manifest(**found | {"folders": {int(b): f for b, f in found["folders"].items()}})
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return manifest(spark, path) is not None
+
+
+def _write(df: DataFrame, path: str, key: str, buckets: int) -> dict[int, str]:
+    """Write rows into a new folder; returns it for each bucket that has rows."""
+    folder = f"data/{uuid.uuid4().hex}"
+    df.withColumn(BUCKET, bucket_of(F.col(key), buckets)).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    written = files.names(df.sparkSession, f"{path}/{folder}")
+    return {int(n.removeprefix(f"{BUCKET}=")): folder for n in written if n.startswith(f"{BUCKET}=")}
 
 
-def write_all(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a whole table, bucketed by ``key``."""
-    df.withColumn(BUCKET, bucket_of(F.col(key), buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def _switch(spark: SparkSession, path: str, to: Manifest) -> None:
+    files.write_new_text(spark, f"{path}/manifest-{to.version:09d}.json", json.dumps(vars(to)))
 
 
-def read(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def write_all(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS, notes: dict[str, str] | None = None) -> None:
+    """Write a whole table, bucketed by ``key``; readers of an earlier version are not disturbed."""
+    spark = df.sparkSession
+    before = manifest(spark, path)
+    version = before.version + 1 if before else 1
+    _switch(spark, path, Manifest(version, key, buckets, df.schema.jsonValue(), _write(df, path, key, buckets), notes or {}))
 
 
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
-    """The rows of the given buckets only (partition pruning skips the rest)."""
-    return spark.read.parquet(path).filter(F.col(BUCKET).isin(buckets))
+def read(
+    spark: SparkSession, path: str, columns: list[str] | None = None, numbers: list[int] | None = None, version: int | None = None
+) -> DataFrame:
+    """The stored rows: all of them, or only those of some buckets, now or in an earlier version."""
+    at = manifest(spark, path, version)
+    if at is None:
+        raise FileNotFoundError(f"there is no stored table at {path}")
+    schema = StructType.fromJson(at.schema)
+    folders = [f"{path}/{f}/{BUCKET}={b}" for b, f in sorted(at.folders.items()) if numbers is None or b in numbers]
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return rows.select(*(columns or schema.names))
 
 
-def touched_buckets(keys: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Bucket numbers holding the given keys: at most ``buckets`` small integers."""
-    rows = keys.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect()
+def touched_buckets(spark: SparkSession, path: str, keys: DataFrame) -> list[int]:
+    """The buckets of a stored table that hold the keys in its key column: as many small numbers at most."""
+    at = manifest(spark, path)
+    rows = keys.select(bucket_of(F.col(at.key), at.buckets).alias("b")).distinct().collect()
     return sorted(r["b"] for r in rows)
 
 
-def replace_buckets(rebuilt: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Overwrite exactly the buckets present in ``rebuilt`` with its rows."""
-    (
-        rebuilt.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def replace_buckets(rebuilt: DataFrame, path: str, numbers: list[int], notes: dict[str, str] | None = None) -> None:
+    """Make ``rebuilt`` the whole content of the given buckets; one without rows becomes empty."""
+    spark = rebuilt.sparkSession
+    before = manifest(spark, path)
+    schema = StructType.fromJson(before.schema)
+    folders = {b: f for b, f in before.folders.items() if b not in numbers}
+    if numbers:
+        folders |= _write(rebuilt.select(*schema.names), path, before.key, before.buckets)
+    _switch(spark, path, Manifest(before.version + 1, before.key, before.buckets, before.schema, folders, before.notes | (notes or {})))

@@ -36,13 +36,15 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key_cols:
     if not store.exists(spark, path):
         store.write_all(updates, path, bucket_key)
         return
-    buckets = store.touched_buckets(updates, bucket_key)
-    if not buckets:
-        return
-    current = store.read_buckets(spark, path, buckets).drop(store.BUCKET)
-    cond = [current[c].eqNullSafe(updates[c]) for c in key_cols]
-    kept = current.join(updates, on=cond, how="left_anti")
-    store.replace_buckets(kept.unionByName(updates), path, bucket_key)
+    updates = updates.persist()  # else each use below would run the batch's aggregation again
+    try:
+        buckets = store.touched_buckets(spark, path, updates)
+        if buckets:
+            current = store.read(spark, path, numbers=buckets)
+            cond = [current[c].eqNullSafe(updates[c]) for c in key_cols]
+            store.replace_buckets(current.join(updates, on=cond, how="left_anti").unionByName(updates), path, buckets)
+    finally:
+        updates.unpersist()
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -67,7 +69,7 @@ def stream_leakage_by_source_hourly(
         upsert_by_key(batch.sparkSession, batch, results, ["window_start", "source"], "window_start")
 
     _run(hourly.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    return spark.read.parquet(results).select(
+    return store.read(spark, results).select(
         "window_start", "window_end", "source", F.col("total_orders").cast("bigint").alias("total_orders"),
         r2(F.col("leak")).alias("discount_leakage_usd"),
     )
@@ -89,7 +91,7 @@ def stream_running_customer_leakage(
         upsert_by_key(batch.sparkSession, batch, results, ["customer_id"], "customer_id")
 
     _run(totals.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    return spark.read.parquet(results).select(
+    return store.read(spark, results).select(
         "customer_id",
         F.col("total_orders").cast("bigint").alias("total_orders"),
         r2(F.col("revenue")).alias("total_revenue"),
@@ -112,7 +114,7 @@ def stream_delivery_quality(
         upsert_by_key(batch.sparkSession, batch, results, ["file_name", "received_at"], "file_name")
 
     _run(per_delivery.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    return spark.read.parquet(results).select(
+    return store.read(spark, results).select(
         "file_name",
         "received_at",
         F.col("data_rows").cast("bigint").alias("data_rows"),

@@ -22,11 +22,11 @@ def test_views_equal_jobs_and_follow_replaced_tables(spark, small_dir, odd_dir):
     assert stored["bronze_orders"] == src.orders(spark, small_dir).count()
     catalog.register_audit_views(spark).collect()
     for name in VIEWS_TO_JOBS:
-        assert normalize(spark.table(name).collect()) == normalize(getattr(jobs, name)(spark, small_dir).collect()), name
+        assert normalize(catalog.scan(spark.newSession(), name).collect()) == normalize(getattr(jobs, name)(spark, small_dir).collect()), name
     # Replace the bronze tables: the views must read the new rows without being redefined.
     jobs.store_bronze_tables(spark, odd_dir).collect()
-    assert spark.table("silver_orders").count() == src.orders(spark, odd_dir).count()
-    got = normalize(spark.sql("SELECT * FROM gold_customer_risk_profile").collect())
+    assert catalog.scan(spark, "silver_orders").count() == src.orders(spark, odd_dir).count()
+    got = normalize(spark.sql(f"SELECT * FROM {catalog.views_namespace()}.gold_customer_risk_profile").collect())
     assert got == normalize(jobs.gold_customer_risk_profile(spark, odd_dir).collect())
 
 
