@@ -8,8 +8,8 @@ so their documents meet there. To keep shingles of common phrases apart, documen
 where 23 words on one side of the shingle agree too, which a passage of 50 words always has room for.
 
 At each meeting place, every document is compared with the first one there, never with all.
-The comparison reads both whole texts: it finds the longest stretch around the meeting place
-in which the shingles' Jaccard similarity is high enough.
+The comparison reads all shingles of both: it finds the longest stretch around the meeting
+place in which their Jaccard similarity is high enough.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ FUNCTIONS = 2
 REACH = 18
 #: Words that a passage may have more or fewer than its source before the place looked at.
 SHIFT = 12
+#: Shingles in a row that must agree at both ends of a passage.
+END_RUN = 5
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -81,7 +83,8 @@ def common_stretch(own: np.ndarray, source: np.ndarray, at: int, source_at: int,
     """
     shift = source_at - at
     begin, end = max(0, -shift - SHIFT), min(len(own), len(source) - shift + SHIFT)
-    padded = np.concatenate([np.zeros(SHIFT * 2, np.uint64), source, np.zeros(SHIFT * 2, np.uint64)])
+    # Places outside the source hold a value that no shingle has.
+    padded = np.pad(source.astype(np.int32), 2 * SHIFT, constant_values=-1)
     first = begin + shift + SHIFT  # where the furthest shift to the left starts
     part = own[begin:end]
     same = np.zeros(len(part), bool)
@@ -97,10 +100,14 @@ def common_stretch(own: np.ndarray, source: np.ndarray, at: int, source_at: int,
     best = int(lengths.argmax())
     if lengths[best] <= 0:
         return None
-    hits = np.flatnonzero(same[starts[best] : ends[best]]) + starts[best]
-    low, high = int(hits[0]), int(hits[-1])
-    common = len(hits)
-    return begin + low, begin + high, max(0, begin + low + shift), common / (2 * (high - low + 1) - common)
+    runs = np.convolve(same[starts[best] : ends[best]], np.ones(END_RUN, int), "valid") == END_RUN
+    if not runs.any():
+        return None
+    low = int(starts[best] + runs.argmax())
+    high = int(ends[best] - 1 - runs[::-1].argmax())
+    common = int(same[low : high + 1].sum())
+    alike = common / (2 * (high - low + 1) - common)
+    return (begin + low, begin + high, max(0, begin + low + shift), alike) if alike >= similarity else None
 
 
 def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -123,23 +130,25 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
                 keys, places = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids), pa.array(places.astype(np.int32))], ["place", "id", "at"])
 
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [(shingles(t) >> np.uint64(48)).astype("<u2").tobytes() for t in texts(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(short, pa.binary())], ["id", "shingles"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            source_id, source = None, np.zeros(0, np.uint64)
             for at in range(batch.num_rows):
-                row = {name: batch[name][at] for name in ("id", "source_id", "spots", "text", "source_text")}
-                if source_id != row["source_id"].as_py():
-                    source_id, source = row["source_id"].as_py(), shingles((row["source_text"].as_py() or "").encode())
-                own = shingles((row["text"].as_py() or "").encode())
+                own_id, source_id, spots, *stored = (column[at].as_py() for column in batch.columns)
+                own, source = (np.frombuffer(x, "<u2") for x in stored)
                 covered = -1
-                for spot in sorted(row["spots"].as_py(), key=lambda s: s["at"]):
+                for spot in sorted(spots, key=lambda s: s["at"]):
                     if spot["at"] <= covered or spot["at"] >= len(own) or spot["source_at"] >= len(source):
                         continue
                     stretch = common_stretch(own, source, spot["at"], spot["source_at"], similarity)
                     if stretch and stretch[1] - stretch[0] + SHINGLE >= LEAST_WORDS:
                         first, covered, source_start, alike = stretch
-                        out.append((row["id"].as_py(), first, covered - first + SHINGLE, source_id, source_start, alike))
+                        out.append((own_id, first, covered - first + SHINGLE, source_id, source_start, alike))
             columns = list(zip(*out, strict=True)) or [()] * 6
             types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64())
             yield pa.RecordBatch.from_arrays(
@@ -154,8 +163,10 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
         .groupBy("id", F.col("first.id").alias("source_id"))
         .agg(F.collect_set(F.struct("at", F.col("first.at").alias("source_at"))).alias("spots"))
     )
-    sources = rows.select(F.col("id").alias("source_id"), F.col("text").alias("source_text"))
-    found = pairs.join(rows, "id").join(sources, "source_id").select("id", "source_id", "spots", "text", "source_text")
+    # Sixteen bits of each shingle are enough where many in a row must agree.
+    short = rows.mapInArrow(shorten, "id long, shingles binary")
+    sources = short.select(F.col("id").alias("source_id"), F.col("shingles").alias("source_shingles"))
+    found = pairs.join(short, "id").join(sources, "source_id").select("id", "source_id", "spots", "shingles", "source_shingles")
     return (
         found.mapInArrow(compare, "id long, start int, words int, source_id long, source_start int, similarity double")
         .withColumnRenamed("id", key)
