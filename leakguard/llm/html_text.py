@@ -57,6 +57,10 @@ LABELLED = """
  1 0.00   0 0.00   0 0.00   1  1
  6 0.00  70 0.10   1 1.00   1  1
 25 0.80   1 1.00   0 0.00   1  1
+ 9 0.00  40 0.00   0 0.00   1  1
+ 7 0.10   3 0.50   0 0.00   1  1
+14 0.00   5 0.00   0 0.00   1  1
+11 0.10   6 1.00   0 0.00   1  1
  1 1.00   0 0.00   1 1.00  -1  0
  2 1.00   1 1.00   1 1.00  -1  0
  8 0.00   1 1.00  10 0.00  -1  0
