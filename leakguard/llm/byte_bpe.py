@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -184,7 +185,10 @@ def decode_ids(encoded: DataFrame, keep: list[str], tokens: tuple[bytes, ...], i
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [b"".join(map(tokens.__getitem__, x.as_py() or ())) for x in part["ids"]]
+                own = part["ids"].fill_null([])
+                flat, sizes = own.flatten().to_numpy().tolist(), own.value_lengths().to_pylist()
+                bytes_of = iter(map(tokens.__getitem__, flat))
+                found = [b"".join(islice(bytes_of, size)) for size in sizes]
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(found, pa.binary())], ["row", "decoded"])
 
     schema = f"row {row.schema['row'].dataType.simpleString()}, decoded binary"
