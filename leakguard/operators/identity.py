@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakguard.operators.quality import email_key
+from leakguard.session import ensure_checkpoint_dir
 
 
 def _star_edges(customers: DataFrame) -> DataFrame:
@@ -35,6 +36,7 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 
     Rounds continue until no label changes, however long the chains are.
     """
+    ensure_checkpoint_dir(customers.sparkSession)
     edges = _star_edges(customers).checkpoint()
     labels = (
         edges.groupBy(F.col("src").alias("node"))
