@@ -4,9 +4,9 @@ The model is a smoothed naive Bayes over bucketed checkout attributes, fitted
 with plain aggregations: per attribute value, the share of training orders that
 ended up 'Discount Mismatch'. Each value's weight is its log-odds against the
 base rate, shrunk toward zero for rare values; an order's score is the logistic
-of the base log-odds plus its values' weights. Fitting is one grouped count per
-attribute and scoring is one join per attribute against a table of at most a
-few thousand weights, so both scale with the order table.
+of the base log-odds plus its values' weights. Fitting is one grouped count over
+all attributes, stored in the shared folder. Scoring joins the stored counts once per
+attribute, and Spark knows their real size when it chooses how to join.
 
 Only attributes available before payment are used: channel, payment method,
 device, shipping country, discount, subtotal and time of order; never the
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from leakguard.functions.text import normalized
 from leakguard.operators.ranking import prefix_sums
 from leakguard.operators.silver import DISCOUNT_MISMATCH
+from leakguard.session import fresh_dir
 
 
 def checkout_features() -> dict[str, Column]:
@@ -54,19 +55,26 @@ def _with_features(silver_orders: DataFrame) -> DataFrame:
 
 
 def fit_mismatch_weights(training: DataFrame, prior_strength: float = 20.0) -> tuple[DataFrame, Column]:
-    """Per (attribute, value) log-odds weights, and the base log-odds as a scalar subquery."""
+    """Per (attribute, value) log-odds weights, and the base log-odds as a scalar subquery.
+
+    Counts the training rows now, in one pass, and keeps the counts in the shared folder.
+    Without training rows the base log-odds are 0.
+    """
     names = [c[2:] for c in training.columns if c.startswith("f_")]
-    base = training.agg(
-        F.log((F.sum("label") + F.lit(1.0)) / (F.count(F.lit(1)) - F.sum("label") + F.lit(1.0)))
-    ).scalar()
-    rate = F.lit(1.0) / (F.lit(1.0) + F.exp(-base))
     long = training.select(
         "label",
         F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"f_{n}").alias("value")) for n in names])).alias("fv"),
     )
-    counts = long.groupBy(F.col("fv.feature").alias("feature"), F.col("fv.value").alias("value")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")
+    counted = long.groupBy(F.col("fv.feature").alias("feature"), F.col("fv.value").alias("value")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("p")
     )
+    stored = fresh_dir(training.sparkSession, "leakguard", "mismatch-counts")
+    counted.write.parquet(stored)
+    counts = training.sparkSession.read.schema(counted.schema).parquet(stored)
+    # Every order has one value of each attribute, so the counts of any attribute add up to all orders.
+    positive, rows = F.coalesce(F.sum("p"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))
+    base = counts.filter(F.col("feature") == names[0]).agg(F.log((positive + 1.0) / (rows - positive + 1.0))).scalar()
+    rate = F.lit(1.0) / (F.lit(1.0) + F.exp(-base))
     a = F.lit(prior_strength)
     weight = F.log((F.col("p") + a * rate) / (F.col("n") - F.col("p") + a * (F.lit(1.0) - rate))) - base
     return counts.select("feature", "value", weight.alias("weight")), base

@@ -94,15 +94,21 @@ def view_sql(namespace: str = DEFAULT_NAMESPACE) -> dict[str, str]:
     views = views_namespace(namespace)
     ns = namespace
     customer_sums = f"""
-        SELECT c.customer_id, c.country, count(o.order_id) AS n, sum(o.total_usd) AS t,
-               sum(o.subtotal_usd * o.discount_pct / 100) AS d, sum(o.discount_diff_usd) AS l,
-               count(CASE WHEN o.discount_status <> 'Ok' THEN o.order_id END) AS mismatches
-        FROM {views}.silver_orders o JOIN {views}.silver_customers c ON o.customer_id = c.customer_id
+        SELECT c.customer_id, c.country, sum(o.n) AS n, sum(o.t) AS t, sum(o.d) AS d, sum(o.l) AS l,
+               sum(o.mismatches) AS mismatches
+        FROM (SELECT customer_id, count(order_id) AS n, sum(total_usd) AS t,
+                     sum(subtotal_usd * discount_pct / 100) AS d, sum(discount_diff_usd) AS l,
+                     count(CASE WHEN discount_status <> 'Ok' THEN order_id END) AS mismatches
+              FROM {views}.silver_orders GROUP BY customer_id) o
+        JOIN {views}.silver_customers c ON o.customer_id = c.customer_id
         GROUP BY c.customer_id, c.country"""
-    product_pairs = f"""
-        SELECT p.product_id, p.name AS product_name, p.category AS product_category, p.cost_usd,
-               i.quantity, i.expected_linetotal_usd, i.line_total_usd
-        FROM {views}.silver_order_items i JOIN {views}.silver_products p ON i.product_id = p.product_id"""
+    product_sums = f"""
+        SELECT p.product_id, p.name AS product_name, p.category AS product_category, sum(i.units) AS units,
+               sum(i.e) AS e, sum(i.r) AS r, sum(p.cost_usd * i.units) AS c
+        FROM (SELECT product_id, sum(quantity) AS units, sum(expected_linetotal_usd) AS e, sum(line_total_usd) AS r
+              FROM {views}.silver_order_items GROUP BY product_id) i
+        JOIN {views}.silver_products p ON i.product_id = p.product_id
+        GROUP BY p.product_id, p.name, p.category"""
     return {
         "silver_order_items": f"""
             SELECT order_id, product_id, unit_price_usd, quantity, line_total_usd,
@@ -139,9 +145,7 @@ def view_sql(namespace: str = DEFAULT_NAMESPACE) -> dict[str, str]:
             SELECT product_id, product_name, product_category, CAST(units AS BIGINT) AS total_unit_sold,
                    {_r2('e')} AS expected_revenue, {_r2('r')} AS realized_revenue, {_r2('e - r')} AS revenue_leakage,
                    {_ratio('e - r', 'e', 100, 2)} AS revenue_leakage_pct
-            FROM (SELECT product_id, product_name, product_category, sum(quantity) AS units,
-                         sum(expected_linetotal_usd) AS e, sum(line_total_usd) AS r
-                  FROM ({product_pairs}) GROUP BY product_id, product_name, product_category)""",
+            FROM ({product_sums})""",
         "gold_discount_abuse_analysis": f"""
             SELECT source, count(order_id) AS total_orders,
                    {_ratio('sum(discount_pct)', 'count(discount_pct)', 1, 2)} AS avg_discount_pct,
@@ -161,10 +165,25 @@ def view_sql(namespace: str = DEFAULT_NAMESPACE) -> dict[str, str]:
             SELECT product_id, product_name, product_category, CAST(units AS BIGINT) AS total_units_sold,
                    {_r2('r')} AS total_revenue, {_r2('c')} AS total_cost, {_r2('r - c')} AS gross_profit,
                    {_ratio('r - c', 'r', 100, 2)} AS gross_margin_pct
-            FROM (SELECT product_id, product_name, product_category, sum(quantity) AS units,
-                         sum(line_total_usd) AS r, sum(cost_usd * quantity) AS c
-                  FROM ({product_pairs}) GROUP BY product_id, product_name, product_category)""",
+            FROM ({product_sums})""",
+        # Customers are ranked by whole dollars within the country, then within each dollar.
         "gold_customer_leakage_ranked": f"""
+            WITH totals AS (
+                SELECT customer_id, country, n AS total_orders, {_r2('t')} AS total_revenue, {_r2('l')} AS total_leakage
+                FROM ({customer_sums})),
+            counted AS (
+                SELECT country, total_leakage, floor(total_leakage) AS dollar, count(*) AS n
+                FROM totals GROUP BY country, total_leakage),
+            dollars AS (
+                SELECT country, dollar, sum(sum(n)) OVER (PARTITION BY country) AS rows_in_country,
+                       coalesce(sum(sum(n)) OVER (PARTITION BY country ORDER BY dollar DESC NULLS LAST
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above
+                FROM counted GROUP BY country, dollar),
+            ranks AS (
+                SELECT c.country, c.total_leakage, d.rows_in_country,
+                       1 + d.above + coalesce(sum(c.n) OVER (PARTITION BY c.country, c.dollar ORDER BY c.total_leakage DESC
+                                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rk
+                FROM counted c JOIN dollars d ON c.country <=> d.country AND c.dollar <=> d.dollar)
             SELECT customer_id, country, total_orders, total_revenue, total_leakage,
                    CAST(rk AS INT) AS leakage_rank_in_country,
                    CASE WHEN rows_in_country = 1 THEN 0.0
@@ -173,10 +192,8 @@ def view_sql(namespace: str = DEFAULT_NAMESPACE) -> dict[str, str]:
                    CASE WHEN rows_in_country > 1 AND (rk - 1) * 10 >= 9 * (rows_in_country - 1) THEN 'High'
                         WHEN rows_in_country > 1 AND (rk - 1) * 10 >= 7 * (rows_in_country - 1) THEN 'Medium'
                         ELSE 'Low' END AS risk_category
-            FROM (SELECT *, rank() OVER (PARTITION BY country ORDER BY total_leakage DESC NULLS LAST) AS rk,
-                         count(*) OVER (PARTITION BY country) AS rows_in_country
-                  FROM (SELECT customer_id, country, n AS total_orders, {_r2('t')} AS total_revenue,
-                               {_r2('l')} AS total_leakage FROM ({customer_sums})))""",
+            FROM (SELECT t.*, r.rk, r.rows_in_country
+                  FROM totals t JOIN ranks r ON t.country <=> r.country AND t.total_leakage <=> r.total_leakage)""",
     }
 
 
