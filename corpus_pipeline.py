@@ -38,8 +38,7 @@ def of_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    first = simhash.near_duplicates(docs, "doc_id").where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return simhash.first_of_each_group(docs, "doc_id")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

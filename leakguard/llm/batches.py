@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,6 @@ def texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def with_columns(batch: pa.RecordBatch, keep: Iterable[str], **added: pa.Array) -> pa.RecordBatch:
-    """The kept columns of a batch, in order, and the added ones after them."""
-    columns = {name: batch.column(name) for name in keep} | added
-    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
-
-
 def id_lists(parts: list[bytes]) -> pa.Array:
     """A list<int32> array from little-endian 32-bit ids, one bytes value for each row."""
     offsets = np.zeros(len(parts) + 1, np.int32)

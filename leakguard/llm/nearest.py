@@ -152,10 +152,11 @@ def nearest_rows(table: DataFrame, is_query: Column, key: str, vector: str, k: i
     """The ``k`` rows with the largest inner product for each query row, without the row itself.
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``; ties go to the smaller id.
-    Every row is indexed. Unusable vectors (see ``usable``) take no part, neither as queries.
+    Every row is indexed. Unusable vectors (see ``usable``) and rows without a key take no part,
+    neither as queries.
     A query gets fewer rows only if there are fewer; an empty table gives none.
     """
-    rows = table.where(usable(F.col(f"`{vector}`"))).select(
+    rows = table.where(F.col(f"`{key}`").isNotNull() & usable(F.col(f"`{vector}`"))).select(
         F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("vector"), is_query.alias("is_query")
     )
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("queries"), F.max(F.size("vector")).alias("width")).first()

@@ -129,12 +129,41 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", width: int =
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns, for each row, ``key``, ``fingerprint`` and ``component_id``, the smallest key in
-    its group (its own if it is alone). Documents with equal fingerprints are grouped before any
-    comparison, so copies are never paired. Null, empty and wordless texts have fingerprint 0
-    and are linked like any other. ``key`` must not be null.
+    its group (its own if it is alone; null if no row of the group has one). Documents with equal
+    fingerprints are grouped before any comparison, so copies are never paired. Null, empty and
+    wordless texts have fingerprint 0 and are linked like any other.
     """
+    return _grouped(docs, key, text, width, threshold).select(F.col("key").alias(key), "fingerprint", "component_id")
+
+
+def first_of_each_group(docs: DataFrame, key: str, text: str = "text", width: int = 3, threshold: int = 2) -> DataFrame:
+    """One row, whole, of each group of near duplicates: that with the smallest key.
+
+    Rows that share this key are told apart by their texts, and of equal ones one stays. A row
+    without a key stays only if its group has no other.
+    """
+    smallest = F.min(F.struct(F.isnull("key").alias("unnamed"), "key", "text_hash", "rows")).alias("first")
+    first = (
+        _grouped(docs, key, text, width, threshold)
+        .groupBy("component", "key", "text_hash")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("component")
+        .agg(smallest)
+        .select(F.col("first.key").alias("first_key"), F.col("first.text_hash").alias("first_hash"), "first.rows")
+        .checkpoint()
+    )
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    this = F.col(f"row.`{key}`").eqNullSafe(F.col("first_key")) & (F.xxhash64(f"row.`{text}`") == F.col("first_hash"))
+    kept = docs.select(row).join(first, this)
+    repeated = kept.where("rows > 1").groupBy("first_key", "first_hash").agg(F.first("row").alias("row"))
+    return kept.where("rows = 1").select("row.*").union(repeated.select("row.*"))
+
+
+def _grouped(docs: DataFrame, key: str, text: str, width: int, threshold: int) -> DataFrame:
+    """For each row: key, text_hash, fingerprint, component (a number for its group) and component_id."""
     ensure_checkpoint_dir(docs.sparkSession)
-    found = fingerprints(docs, [key], text, width).select(F.col(f"`{key}`").alias("key"), "fingerprint").checkpoint()
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("text_hash"), F.col(f"`{text}`").alias("text"))
+    found = fingerprints(rows, ["key", "text_hash"], "text", width).checkpoint()
     distinct = found.groupBy("fingerprint").agg(F.min("key").alias("first")).checkpoint()
     groups = connected_components(close_pairs(distinct, threshold))
     # The smallest key of each group of linked fingerprints, and of each fingerprint alone.
@@ -142,8 +171,8 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", width: int =
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = member.join(smallest, "component").select("fingerprint", "component_id")
-    return found.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    named = member.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return found.join(named, "fingerprint")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

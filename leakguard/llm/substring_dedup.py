@@ -116,10 +116,15 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
     Returns ``key``, ``start`` and ``words`` (the passage, in words from 0), ``source_id`` (a
     document with a smaller key that has it too), ``source_start`` (close to where) and
     ``similarity``. So a passage in many documents gives one row or few for each but the first.
-    Null and short texts have none. Rows with the same key count as one document; ``key`` is a
-    whole number and not null.
+    Null and short texts have none. Rows with the same key count as one document. ``key`` is a
+    whole number; rows without one take no part.
     """
-    rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
+    return _passages(docs, key, text, similarity).drop("text_hash").withColumnRenamed("id", key)
+
+
+def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) -> DataFrame:
+    """As ``repeated_passages``, with ``text_hash`` to tell apart the texts of rows with the same ``id``."""
+    rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,13 +138,13 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             short = [(shingles(t) >> np.uint64(48)).astype("<u2").tobytes() for t in texts(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(short, pa.binary())], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(short, pa.binary())], ["id", "text_hash", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
             for at in range(batch.num_rows):
-                own_id, source_id, spots, *stored = (column[at].as_py() for column in batch.columns)
+                own_id, source_id, spots, text_hash, *stored = (column[at].as_py() for column in batch.columns)
                 own, source = (np.frombuffer(x, "<u2") for x in stored)
                 covered = -1
                 for spot in sorted(spots, key=lambda s: s["at"]):
@@ -148,11 +153,12 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
                     stretch = common_stretch(own, source, spot["at"], spot["source_at"], similarity)
                     if stretch and stretch[1] - stretch[0] + SHINGLE >= LEAST_WORDS:
                         first, covered, source_start, alike = stretch
-                        out.append((own_id, first, covered - first + SHINGLE, source_id, source_start, alike))
-            columns = list(zip(*out, strict=True)) or [()] * 6
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64())
+                        out.append((own_id, first, covered - first + SHINGLE, source_id, source_start, alike, text_hash))
+            columns = list(zip(*out, strict=True)) or [()] * 7
+            types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["id", "start", "words", "source_id", "source_start", "similarity"]
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                ["id", "start", "words", "source_id", "source_start", "similarity", "text_hash"],
             )
 
     places = rows.mapInArrow(meet, "place long, id long, at int")
@@ -164,13 +170,10 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
         .agg(F.collect_set(F.struct("at", F.col("first.at").alias("source_at"))).alias("spots"))
     )
     # Sixteen bits of each shingle are enough where many in a row must agree.
-    short = rows.mapInArrow(shorten, "id long, shingles binary")
+    short = rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(shorten, "id long, text_hash long, shingles binary")
     sources = short.select(F.col("id").alias("source_id"), F.col("shingles").alias("source_shingles"))
-    found = pairs.join(short, "id").join(sources, "source_id").select("id", "source_id", "spots", "shingles", "source_shingles")
-    return (
-        found.mapInArrow(compare, "id long, start int, words int, source_id long, source_start int, similarity double")
-        .withColumnRenamed("id", key)
-    )
+    found = pairs.join(short, "id").join(sources, "source_id").select("id", "source_id", "spots", "text_hash", "shingles", "source_shingles")
+    return found.mapInArrow(compare, "id long, start int, words int, source_id long, source_start int, similarity double, text_hash long")
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -190,15 +193,16 @@ def cut_repeats(docs: DataFrame, key: str, text: str = "text", chars: str = "n_c
 
     The first document with a passage keeps it. Documents that lose a passage and have no word left
     are dropped; others stay as they are. ``chars``, if there is such a column, is counted anew for
-    texts that were cut.
+    texts that were cut. Rows without a key stay whole; rows that share one are each cut by their own text.
     """
     spans = (
-        repeated_passages(docs, key, text)
-        .groupBy(F.col(f"`{key}`").alias("cut_id"))
+        _passages(docs, key, text)
+        .groupBy(F.col("id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
         .agg(F.collect_list(F.struct("start", "words")).alias("spans"))
     )
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    joined = docs.select(row).join(spans, F.col(f"row.`{key}`") == F.col("cut_id"), "left").select("row", "spans", F.col(f"row.`{text}`").alias("text"))
+    own_text = (F.col(f"row.`{key}`") == F.col("cut_id")) & (F.xxhash64(f"row.`{text}`") == F.col("cut_hash"))
+    joined = docs.select(row).join(spans, own_text, "left").select("row", "spans", F.col(f"row.`{text}`").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

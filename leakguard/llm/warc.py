@@ -104,7 +104,7 @@ def record_bytes(row: dict) -> bytes:
     url = "".join(f"%{ord(c):02X}" if c <= " " or c == "\x7f" else c for c in row["url"] or "")
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
-        ("WARC-Record-ID", f"<urn:capture:{row['capture_id']}>"),
+        ("WARC-Record-ID", _capture_uri(row["capture_id"])),
         ("WARC-Date", at.strftime("%Y-%m-%dT%H:%M:%S.%fZ")),
         ("WARC-Target-URI", url),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
@@ -113,7 +113,7 @@ def record_bytes(row: dict) -> bytes:
         ("Content-Length", str(len(block))),
     ]
     if revisit:
-        fields += [("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", f"<urn:capture:{row['refers_to']}>")]
+        fields += [("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", _capture_uri(row["refers_to"]))]
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
@@ -134,8 +134,13 @@ def read_records(stream) -> Iterator[tuple[int, dict[str, str], bytes]]:
         offset += used
 
 
-def _capture_number(uri: str) -> int:
-    return int(uri.removeprefix("<urn:capture:").removesuffix(">"))
+def _capture_uri(number: int | None) -> str:
+    return f"<urn:capture:{'' if number is None else number}>"
+
+
+def _capture_number(uri: str) -> int | None:
+    number = uri.removeprefix("<urn:capture:").removesuffix(">")
+    return int(number) if number else None
 
 
 def index_row(offset: int, fields: dict[str, str], block: bytes) -> dict:
@@ -273,7 +278,8 @@ def merge_index(groups: DataFrame, folder: str) -> DataFrame:
                     for number in numbers:
                         for r in stored.read_row_group(number).to_pylist():
                             if (low is None or r["url_key"] >= low) and (high is None or r["url_key"] < high):
-                                yield (r["url_key"], r["captured_at"], r["capture_id"], r["archive"], r["offset"]), r
+                                number = r["capture_id"]
+                                yield (r["url_key"], r["captured_at"], number is not None, number or 0, r["archive"], r["offset"]), r
 
             runs = [rows(run, [g for _, _, g in of_run]) for run, of_run in groupby(own, key=lambda r: r[1])]
             merged = merge_runs(runs)
@@ -291,8 +297,9 @@ def merge_index(groups: DataFrame, folder: str) -> DataFrame:
 def archive_captures(captures: DataFrame) -> DataFrame:
     """Archive captures, read them back and return their index in the order of URL key and time.
 
-    Input: ``capture_id`` (not null), ``url``, ``captured_at`` and ``payload`` (binary). A null
-    payload counts as empty, a null URL sorts first, and a null time counts as the start of 1970.
+    Input: ``capture_id``, ``url``, ``captured_at`` and ``payload`` (binary). A null payload counts
+    as empty, a null URL sorts first, and a null time counts as the start of 1970. A capture
+    without an id is stored with its payload, and no other refers to it.
     Repeated rows are archived each. No captures give an empty index.
     """
     spark = captures.sparkSession
