@@ -1,15 +1,17 @@
-"""Passages that repeat across documents, found through compact windows of min-hashes.
+"""Passages that repeat across documents, found where they share twelve words in a row.
 
-A document is a row of five-word shingles. For a hash function, all its stretches of at least
-50 words whose smallest shingle is the same one form a compact window around that shingle;
-the Cartesian tree over the hashes lists these windows, about two for every 50 words.
-Two similar passages most likely have the same smallest shingle under one of a few functions,
-so their documents meet there. To keep shingles of common phrases apart, documents meet only
-where 23 words on one side of the shingle agree too, which a passage of 50 words always has room for.
+A document is a row of five-word shingles. Two passages of at least 50 words whose shingles
+have a Jaccard similarity of 0.8 or more always share 24 words in a row: each changed place
+costs nine shingles or more, so such passages have few of them. In all stretches of 24 words,
+the twelve words in a row with the smallest hash are a meeting place, about eight for every
+50 words. So similar passages meet at one place or more, whatever was changed in them.
 
 At each meeting place, every document is compared with the first one there, never with all.
 The comparison reads all shingles of both: it finds the longest stretch around the meeting
-place in which their Jaccard similarity is high enough.
+place in which their Jaccard similarity is high enough. Documents that share too little with
+the first one may share more with each other. That must be words which the first one lacks, so
+they meet again where they have such words in common, until no document is left without a match
+that shares its place with another. Phrases in very many documents thus never need all pairs.
 """
 
 from __future__ import annotations
@@ -24,18 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard.llm.batches import texts
+from leakguard.session import ensure_checkpoint_dir
 
 SHINGLE = 5
 #: A passage has at least so many words.
 LEAST_WORDS = 50
-#: Hash functions. A passage that just reaches the similarity is missed by all with a chance of a few in a hundred.
-FUNCTIONS = 2
-#: Shingles from one end to the other of the words that must agree beside the smallest shingle.
-REACH = 18
+#: Words in a row that similar passages always share, and those of them that make a meeting place.
+RUN, GRAM = 24, 12
+#: Shingles on each side of a meeting place that a passage of the least size around it may take up.
+NEAR = LEAST_WORDS
+#: Pairs of shingles to look at where a common phrase ends. A change right there spoils six at most in a short passage.
+EDGE = 8
 #: Words that a passage may have more or fewer than its source before the place looked at.
 SHIFT = 12
 #: Shingles in a row that must agree at both ends of a passage.
-END_RUN = 5
+END_RUN = 2
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -51,35 +56,33 @@ def shingles(text: bytes) -> np.ndarray:
     return sum(hashes[i : i + size] * odd for i, odd in enumerate(ODD))
 
 
-def window_centres(hashes: np.ndarray, least: int) -> list[int]:
-    """The smallest hash of each compact window of ``least`` shingles or more; ties go to the first."""
-    centres, open_ = [], [(0, len(hashes))]
-    while open_:
-        begin, end = open_.pop()
-        centre = begin + int(hashes[begin:end].argmin())
-        centres.append(centre)
-        if centre - begin >= least:
-            open_.append((begin, centre))
-        if end - centre > least:
-            open_.append((centre + 1, end))
-    return centres
-
-
 def meeting_places(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a document can meet others, by its shingles: keys, and their places."""
-    least = LEAST_WORDS - SHINGLE + 1
-    if len(found) < least:
+    if len(found) < LEAST_WORDS // 2:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    centres = np.unique([c for i in range(FUNCTIONS) for c in window_centres((found ^ ODD[i]) * ODD[i + 1], least)])
-    places = np.unique(np.concatenate([centres, centres - REACH]))
-    places = places[(places >= 0) & (places + REACH < len(found))]
-    return found[places] * ODD[3] + found[places + REACH] * ODD[4], places
+    size = len(found) - GRAM + SHINGLE
+    grams = sum(found[i : i + size] * odd for i, odd in zip((0, SHINGLE - 1, GRAM - SHINGLE), ODD, strict=False))
+    order = (grams ^ (grams >> np.uint64(31))) * ODD[3]
+    stretches = np.lib.stride_tricks.sliding_window_view(order, RUN - GRAM + 1)
+    places = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
+    keys = grams[places]
+    # One word over and over is one place.
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    return keys[new], places[new]
+
+
+def shared(own: np.ndarray, source: np.ndarray, shift: int, begin: int, end: int) -> np.ndarray:
+    """For each of the own shingles from ``begin`` to ``end``, and each shift around ``shift``: does the source have it there?"""
+    # Places outside the source hold a value that no shingle has.
+    at = np.arange(begin, end)[:, None] + np.arange(shift - SHIFT, shift + SHIFT + 1)
+    inside = (at >= 0) & (at < len(source))
+    return np.where(inside, source[np.clip(at, 0, len(source) - 1)].astype(np.int32), -1) == own[begin:end, None]
 
 
-def common_stretch(own: np.ndarray, source: np.ndarray, at: int, source_at: int, similarity: float) -> tuple[int, int, int, float] | None:
+def common_stretch(own: np.ndarray, source: np.ndarray, at: int, source_at: int, similarity: float) -> tuple[int, int, int, int, float] | None:
     """The longest stretch around ``at`` that is similar to the source around ``source_at``.
 
-    Returns its first and last shingle, the source's first one, and the similarity.
+    Returns its first and last shingle, those of the source, and the similarity.
     """
     shift = source_at - at
     begin, end = max(0, -shift - SHIFT), min(len(own), len(source) - shift + SHIFT)
@@ -107,7 +110,37 @@ def common_stretch(own: np.ndarray, source: np.ndarray, at: int, source_at: int,
     high = int(ends[best] - 1 - runs[::-1].argmax())
     common = int(same[low : high + 1].sum())
     alike = common / (2 * (high - low + 1) - common)
-    return (begin + low, begin + high, max(0, begin + low + shift), alike) if alike >= similarity else None
+    if alike < similarity:
+        return None
+    # The source's ends: where its shingles agree with the least shift.
+    ends_at = []
+    for i in (begin + low, begin + high):
+        shifts = np.flatnonzero(shared(own, source, shift, i, i + 1)[0]) - SHIFT
+        ends_at.append(i + shift + int(shifts[np.abs(shifts).argmin()]))
+    return begin + low, begin + high, *ends_at, alike
+
+
+def lacking(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> np.ndarray:
+    """Keys of neighbouring shingles around ``at``, two by two, that the source lacks around ``source_at``.
+
+    Of each stretch that it lacks, those nearest to ``at``: similar texts have some of them in common.
+    """
+    begin, end = max(0, at - NEAR), min(len(own), at + GRAM - SHINGLE + 1 + NEAR)
+    has = shared(own, source, source_at - at, begin, end).any(axis=1)
+    part = own[begin:end].astype(np.uint64)
+    lacks = ~(has[:-1] & has[1:])
+    here = at - begin
+    chosen = np.zeros(len(lacks), bool)
+    for side in (slice(here, None), slice(here - 1 if here else len(lacks), None, -1)):
+        row, run = lacks[side], np.arange(len(lacks[side]))
+        chosen[side] = row & (run - np.maximum.accumulate(np.where(row, -1, run)) <= EDGE)
+    return np.unique(((part[:-1] << np.uint64(16)) | part[1:])[chosen])
+
+
+def same_words(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> bool:
+    """Do both texts have the meeting place there? Not so for another row with the same key."""
+    size = GRAM - SHINGLE + 1
+    return at + size <= len(own) and np.array_equal(own[at : at + size], source[source_at : source_at + size])
 
 
 def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -115,7 +148,7 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
 
     Returns ``key``, ``start`` and ``words`` (the passage, in words from 0), ``source_id`` (a
     document with a smaller key that has it too), ``source_start`` (close to where) and
-    ``similarity``. So a passage in many documents gives one row or few for each but the first.
+    ``similarity``. A near copy may have a few words less than 50 if the source has 50. A passage in many documents gives one row or few for each but the first.
     Null and short texts have none. Rows with the same key count as one document. ``key`` is a
     whole number; rows without one take no part.
     """
@@ -124,6 +157,7 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
 
 def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) -> DataFrame:
     """As ``repeated_passages``, with ``text_hash`` to tell apart the texts of rows with the same ``id``."""
+    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,40 +174,81 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
             short = [(shingles(t) >> np.uint64(48)).astype("<u2").tobytes() for t in texts(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(short, pa.binary())], ["id", "text_hash", "shingles"])
 
+    def pairs(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for at in range(batch.num_rows):
+            own_id, source_id, spots, text_hash, *stored = (column[at].as_py() for column in batch.columns)
+            own, source = (np.frombuffer(x, "<u2") for x in stored)
+            spots = [s for s in spots if same_words(own, source, s["at"], s["source_at"])]
+            yield own_id, source_id, sorted(spots, key=lambda s: (s["at"], s["source_at"])), text_hash, own, source
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "start", "words", "source_id", "source_start", "similarity", "text_hash"]
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64(), pa.int64())
         for batch in batches:
             out: list[tuple] = []
-            for at in range(batch.num_rows):
-                own_id, source_id, spots, text_hash, *stored = (column[at].as_py() for column in batch.columns)
-                own, source = (np.frombuffer(x, "<u2") for x in stored)
+            for own_id, source_id, spots, text_hash, own, source in pairs(batch):
                 covered = -1
-                for spot in sorted(spots, key=lambda s: s["at"]):
-                    if spot["at"] <= covered or spot["at"] >= len(own) or spot["source_at"] >= len(source):
+                for spot in spots:
+                    if spot["at"] <= covered:
                         continue
                     stretch = common_stretch(own, source, spot["at"], spot["source_at"], similarity)
-                    if stretch and stretch[1] - stretch[0] + SHINGLE >= LEAST_WORDS:
-                        first, covered, source_start, alike = stretch
+                    if stretch and max(stretch[1] - stretch[0], stretch[3] - stretch[2]) + SHINGLE >= LEAST_WORDS:
+                        first, covered, source_start, _, alike = stretch
                         out.append((own_id, first, covered - first + SHINGLE, source_id, source_start, alike, text_hash))
-            columns = list(zip(*out, strict=True)) or [()] * 7
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                ["id", "start", "words", "source_id", "source_start", "similarity", "text_hash"],
-            )
-
-    places = rows.mapInArrow(meet, "place long, id long, at int")
-    first = places.groupBy("place").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("last > first.id")
-    pairs = (
-        places.join(first.select("place", "first"), "place")
-        .where("id > first.id")
-        .groupBy("id", F.col("first.id").alias("source_id"))
-        .agg(F.collect_set(F.struct("at", F.col("first.at").alias("source_at"))).alias("spots"))
-    )
+                    else:
+                        out.append((own_id, spot["at"], None, source_id, spot["source_at"], None, text_hash))
+            columns = list(zip(*out, strict=True)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    def meet_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one in range(0, batch.num_rows, 100):
+                keys, ids, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+                for own_id, source_id, spots, _, own, source in pairs(batch.slice(one, 100)):
+                    for spot in spots:
+                        found = lacking(own, source, spot["at"], spot["source_at"])
+                        met_at = np.array([source_id, spot["source_at"]]).view(np.uint64)
+                        keys.append((found * ODD[0]) ^ (met_at[:1] * ODD[1] + met_at[1:] * ODD[2]))
+                        ids.append(np.full(len(found), own_id))
+                        places.append(np.full(len(found), spot["at"], np.int32))
+                columns = (np.concatenate(keys).view(np.int64), np.concatenate(ids), np.concatenate(places))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "id", "at"])
+
+    def with_first(places: DataFrame) -> DataFrame:
+        """The places where documents meet, each row with the first document there."""
+        places = places.repartition("place")  # both uses below share this shuffle
+        first = places.groupBy("place").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("last > first.id")
+        return places.join(first.select("place", "first"), "place").where("struct(id, at) != first").checkpoint()
+
+    def both_texts(met: DataFrame) -> DataFrame:
+        """The spots where a document meets a first one, with the shingles of both."""
+        spots = F.collect_set(F.struct("at", F.col("first.at").alias("source_at"))).alias("spots")
+        met = met.groupBy("id", F.col("first.id").alias("source_id")).agg(spots)
+        sources = short.select(F.col("id").alias("source_id"), F.col("shingles").alias("source_shingles"))
+        return met.join(short, "id").join(sources, "source_id").select("id", "source_id", "spots", "text_hash", "shingles", "source_shingles")
+
+    met = with_first(rows.mapInArrow(meet, "place long, id long, at int"))
     # Sixteen bits of each shingle are enough where many in a row must agree.
     short = rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(shorten, "id long, text_hash long, shingles binary")
-    sources = short.select(F.col("id").alias("source_id"), F.col("shingles").alias("source_shingles"))
-    found = pairs.join(short, "id").join(sources, "source_id").select("id", "source_id", "spots", "text_hash", "shingles", "source_shingles")
-    return found.mapInArrow(compare, "id long, start int, words int, source_id long, source_start int, similarity double, text_hash long")
+    short = short.join(met.select("id").union(met.select("first.id")).distinct(), "id", "left_semi").checkpoint()
+    later, passages = met.where("id > first.id"), None
+    while True:
+        compared = both_texts(later).mapInArrow(
+            compare, "id long, start int, words int, source_id long, source_start int, similarity double, text_hash long"
+        )
+        compared = compared.checkpoint()
+        found = compared.where("words is not null")
+        passages = passages.union(found) if passages else found
+        done = passages.select(F.col("id").alias("done_id"), F.col("start").alias("from"), (F.col("start") + F.col("words")).alias("to"))
+        unmatched = compared.where("words is null").join(done, F.expr("id = done_id and start >= from and start < to"), "left_anti")
+        unmatched = unmatched.select("id", F.col("start").alias("at"), F.struct(F.col("source_id").alias("id"), F.col("source_start").alias("at")).alias("first")).checkpoint()
+        # Those that have a match can still be the source of others.
+        needed = unmatched.groupBy("first").agg(F.max("id").alias("last"))
+        again = met.join(needed, "first").where("id <= last").drop("last")
+        met = with_first(both_texts(again).mapInArrow(meet_again, "place long, id long, at int"))
+        later = met.where("id > first.id").join(unmatched.select("id", "at").distinct(), ["id", "at"], "left_semi")
+        if later.isEmpty():
+            return passages
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:

@@ -111,6 +111,19 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[7]["text"] == texts[7].replace(shared, "") and left[7]["n_chars"] == len(left[7]["text"])
 
 
+def test_short_passages_with_a_changed_word_are_found(spark):
+    rng = random.Random(7)
+    texts, want = [], set()
+    for i in range(300):
+        passage = words(rng, 50 + i % 11, 10**6).split()
+        at = rng.randrange(8, len(passage) - 8)
+        changed = [passage[:at] + ["other"] + passage[at:], passage[:at] + passage[at + 1 :], passage[:at] + ["other"] + passage[at + 1 :]][i % 3]
+        texts += [f"{words(rng, 70, 10**6)} {' '.join(p)} {words(rng, 70, 10**6)}" for p in (passage, changed)]
+        want.add((2 * i + 1, 2 * i))
+    found = substring_dedup.repeated_passages(documents(spark, texts), "doc_id").collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == want
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies on this site.</div>
 <article><h1>A &amp; B</h1><p>One<br>two&nbsp; <a href="x">three</a>.<p>Be.</p><div id="comments"><p>Nice!</p></div></article>
