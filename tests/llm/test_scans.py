@@ -124,6 +124,24 @@ def test_short_passages_with_a_changed_word_are_found(spark):
     assert {(r["doc_id"], r["source_id"]) for r in found} == want
 
 
+def test_passages_around_a_common_phrase_are_found(spark):
+    """Many documents have a phrase too short to count; pairs of later ones share more around it, some with a changed word."""
+    rng = random.Random(8)
+    texts, want = [], set()
+    phrase = words(rng, 47, 10**6)
+    for i in range(40):
+        texts.append(f"{words(rng, 60, 10**6)} {phrase} {words(rng, 60, 10**6)}")
+    for i in range(40):
+        before, after = words(rng, i % 5, 10**6), words(rng, 12 - i % 5, 10**6)
+        passage = f"{before} {phrase} {after}"
+        changed = passage.replace(phrase.split()[20], "other") if i % 4 == 3 else passage
+        want.add(len(texts) + 1)
+        texts += [f"{words(rng, 60, 10**6)} {p} {words(rng, 60, 10**6)}" for p in (passage, changed)]
+    found = substring_dedup.repeated_passages(documents(spark, texts), "doc_id").collect()
+    assert {r["doc_id"] for r in found} == want
+    assert all(r["source_id"] == r["doc_id"] - 1 for r in found)
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies on this site.</div>
 <article><h1>A &amp; B</h1><p>One<br>two&nbsp; <a href="x">three</a>.<p>Be.</p><div id="comments"><p>Nice!</p></div></article>
