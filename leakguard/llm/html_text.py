@@ -34,6 +34,12 @@ ASIDE_WORDS = frozenset(
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Elements whose start ends an open paragraph, and those that keep a paragraph around them open.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr main menu nav ol p pre search section summary table ul".split()
+)
+KEEPS_PARAGRAPH = frozenset("button caption html marquee object table td template th".split())
 ARTICLE, NEITHER, ASIDE = 1, 0, -1
 
 #: Labelled blocks: words and linked share of the block, of the one before and of the one
@@ -142,14 +148,18 @@ def default_tree() -> Node:
     return learn_tree(table[:, :-1], table[:, -1])
 
 
+#: Region, unseen, linked, and whether the region is an aside only by a name, so that an article in it is main text.
+OUTSIDE = (NEITHER, False, False, False)
+
+
 class Blocks(HTMLParser):
     """Collects (text, words, linked words, region) for each block of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, region, unseen, linked
-        self.state = (NEITHER, False, False)
+        self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, region, unseen, linked, wrapper
+        self.state = OUTSIDE
         self.text: list[str] = []
         self.linked = 0
 
@@ -165,18 +175,36 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         elif tag not in INLINE:
             self.end_block()
+        if tag in ENDS_PARAGRAPH:
+            self.end_paragraph()
         if tag in VOID:
             return
-        region, unseen, linked = self.state
-        if region != ASIDE:
+        region, unseen, linked, wrapper = self.state
+        if region != ASIDE or wrapper:
             named = {w for name, value in attrs if name in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())}
-            if tag in ASIDE_TAGS or (tag == "header" and region != ARTICLE) or (named & ASIDE_WORDS and tag not in ("html", "body")):
-                region = ASIDE
+            # Names tell topics and layouts of articles and whole pages, not that these are asides.
+            marked = bool(named & ASIDE_WORDS) and tag not in ("html", "body") and tag not in ARTICLE_TAGS
+            if tag in ASIDE_TAGS or (tag == "header" and region != ARTICLE):
+                region, wrapper = ASIDE, False
+            elif marked:
+                region, wrapper = ASIDE, region != ARTICLE
             elif tag in ARTICLE_TAGS or "main" in named or "article" in named:
-                region = ARTICLE
-        self.state = (region, unseen or tag in UNSEEN, linked or tag == "a")
+                region, wrapper = ARTICLE, False
+        self.state = (region, unseen or tag in UNSEEN, linked or tag == "a", wrapper)
         self.open.append((tag, *self.state))
 
+    def end_paragraph(self) -> None:
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in KEEPS_PARAGRAPH:
+                return
+            if self.open[at][0] == "p":
+                self.close_from(at)
+                return
+
+    def close_from(self, at: int) -> None:
+        del self.open[at:]
+        self.state = self.open[-1][1:] if self.open else OUTSIDE
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # As browsers do: the slash means nothing, and void elements have no end anyway.
         self.handle_starttag(tag, attrs)
@@ -186,8 +214,7 @@ class Blocks(HTMLParser):
             self.end_block()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
-            del self.open[at:]
-            self.state = self.open[-1][1:] if self.open else (NEITHER, False, False)
+            self.close_from(at)
 
     def handle_data(self, data: str) -> None:
         if not self.state[1]:

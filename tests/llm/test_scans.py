@@ -148,6 +148,22 @@ PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></hea
 <aside>More</aside><form>Search <input></form><footer>&copy; someone</footer></body></html>"""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post category-social"><p>{}</p></article>',
+        '<div class="layout has-sidebar"><div class="sidebar"><p>Aside</p></div><article><p>{}</p></article></div>',
+        '<div class="share-page"><div id="main"><p>{}</p><div class="comments"><article><p>Nice!</p></article></div></div></div>',
+        '<main><p class="ad">Buy<p>{}</p></main>',
+        '<main><p class="ad">Buy <b>now<div>{}</div></main>',
+        '<article><p>{}</p></article><aside><article><p>Other news</p></article></aside>',
+    ],
+)
+def test_articles_in_or_beside_marked_elements_are_main_text(page):
+    text = "This is the text of the article."
+    assert html_text.main_text(f"<html><body>{page.format(text)}</body></html>", html_text.default_tree()) == text
+
+
 def test_main_text(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<![odd <p"), (5, "<p>" + "word " * 40)], "page_id long, html string")
     found = {r["page_id"]: r["main_text"] for r in html_text.extract_main_text(pages, ["page_id"]).collect()}
