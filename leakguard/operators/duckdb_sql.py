@@ -446,3 +446,32 @@ UNION ALL SELECT 'bronze_products', count(*) FROM products
 UNION ALL SELECT 'bronze_orders', count(*) FROM shop_orders
 UNION ALL SELECT 'bronze_order_items', count(*) FROM order_items
 """
+
+
+# Rows of equal content are counted once before keys are compared; the rest of them are repeats.
+CLEAN_BRONZE_TABLES = """
+WITH c AS (SELECT *, count(*) AS n FROM customers GROUP BY ALL),
+p AS (SELECT *, count(*) AS n FROM products GROUP BY ALL),
+o AS (SELECT *, count(*) AS n FROM shop_orders GROUP BY ALL),
+c_out AS (SELECT customer_id, n, CASE WHEN count(*) OVER (PARTITION BY customer_id) > 1 THEN 'conflict' ELSE 'accepted' END AS outcome FROM c),
+p_out AS (SELECT product_id, n, CASE WHEN count(*) OVER (PARTITION BY product_id) > 1 THEN 'conflict' ELSE 'accepted' END AS outcome FROM p),
+o_out AS (
+  SELECT order_id, n,
+         CASE WHEN count(*) OVER (PARTITION BY order_id) > 1 THEN 'conflict'
+              WHEN subtotal_usd <= 0 OR total_usd <= 0 OR discount_pct < 0 OR discount_pct > 100 THEN 'bad_value'
+              WHEN customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM c_out WHERE outcome = 'accepted' AND customer_id IS NOT NULL) THEN 'orphan'
+              ELSE 'accepted' END AS outcome
+  FROM o),
+i_out AS (
+  SELECT CASE WHEN quantity <= 0 OR unit_price_usd <= 0 OR line_total_usd <= 0 THEN 'bad_value'
+              WHEN order_id IS NULL OR order_id NOT IN (SELECT order_id FROM o_out WHERE outcome = 'accepted' AND order_id IS NOT NULL)
+                OR product_id IS NULL OR product_id NOT IN (SELECT product_id FROM p_out WHERE outcome = 'accepted' AND product_id IS NOT NULL) THEN 'orphan'
+              ELSE 'accepted' END AS outcome
+  FROM order_items),
+each_row AS (
+  SELECT 'customers' AS table_name, outcome, 1 AS n FROM c_out UNION ALL SELECT 'customers', 'repeat', n - 1 FROM c_out
+  UNION ALL SELECT 'products', outcome, 1 FROM p_out UNION ALL SELECT 'products', 'repeat', n - 1 FROM p_out
+  UNION ALL SELECT 'shop_orders', outcome, 1 FROM o_out UNION ALL SELECT 'shop_orders', 'repeat', n - 1 FROM o_out
+  UNION ALL SELECT 'order_items', outcome, 1 FROM i_out)
+SELECT table_name, outcome, CAST(sum(n) AS BIGINT) AS row_count FROM each_row WHERE n > 0 GROUP BY ALL
+"""

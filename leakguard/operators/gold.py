@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakguard.functions.money import RESULT, dec, exact_mean, pct, r2, ratio_percentile
@@ -185,6 +185,17 @@ def customer_order_sums(silver_orders: DataFrame, customers: DataFrame) -> DataF
     )
 
 
+def risk_tier(
+    leak: Column, orders: Column, medium: Decimal = Decimal("100"), high: Decimal = Decimal("500"), min_orders: int = 5
+) -> Column:
+    """The absolute risk tier for an unrounded leakage and a number of orders."""
+    return (
+        F.when((leak > F.lit(high)) & (orders > F.lit(min_orders)), "High")
+        .when(leak.between(F.lit(medium), F.lit(high)), "Medium")
+        .otherwise("Low")
+    )
+
+
 def gold_customer_risk_profile(
     silver_orders: DataFrame,
     customers: DataFrame,
@@ -202,11 +213,6 @@ def gold_customer_risk_profile(
     """
     sums = customer_order_sums(silver_orders, customers)
     leak, orders = F.col("_l"), F.col("_orders")
-    risk = (
-        F.when((leak > F.lit(high)) & (orders > F.lit(min_orders)), "High")
-        .when(leak.between(F.lit(medium), F.lit(high)), "Medium")
-        .otherwise("Low")
-    )
     return sums.select(
         "customer_id",
         "country",
@@ -216,7 +222,7 @@ def gold_customer_risk_profile(
         F.col("_mismatch").cast("bigint").alias("discount_mismatch_count"),
         r2(leak).alias("total_dis_leakage"),
         pct(leak, F.col("_t"), scale=8).alias("leakage_pct_of_revenue"),
-        risk.alias("risk_category"),
+        risk_tier(leak, orders, medium, high, min_orders).alias("risk_category"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakguard import schemas
@@ -77,6 +77,16 @@ def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.select("order_id").distinct().join(line_orders, "order_id", "left_anti")
 
 
+def nonpositive(*columns: str) -> Column:
+    """Is any of the columns zero or negative? A NULL is neither."""
+    return F.coalesce(F.least(*columns) <= 0, F.lit(False))
+
+
+def bad_discount(low: Decimal = Decimal("0"), high: Decimal = Decimal("100")) -> Column:
+    """Does the discount lie outside [low, high]? The bounds themselves are in range."""
+    return (F.col("discount_pct") < F.lit(low)) | (F.col("discount_pct") > F.lit(high))
+
+
 def nonpositive_items(items: DataFrame) -> DataFrame:
     """Lines whose quantity, unit price or line total is zero or negative (NULL satisfies none)."""
     return items.filter(
@@ -91,7 +101,7 @@ def nonpositive_orders(orders: DataFrame) -> DataFrame:
 
 def out_of_range_discounts(orders: DataFrame, low: Decimal = Decimal("0"), high: Decimal = Decimal("100")) -> DataFrame:
     """Orders whose discount lies outside [low, high]; the bounds themselves are in range."""
-    return orders.filter((F.col("discount_pct") < F.lit(low)) | (F.col("discount_pct") > F.lit(high)))
+    return orders.filter(bad_discount(low, high))
 
 
 def duplicate_order_lines(items: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakguard import schemas
@@ -43,6 +43,16 @@ def silver_order_items(items: DataFrame, tolerance: Decimal = Decimal("0.01")) -
     )
 
 
+def discounted_total() -> Column:
+    """What an order should have cost: subtotal x (1 - discount/100), exact."""
+    return F.col("subtotal_usd") * (dec(1) - F.col("discount_pct") / dec(100))
+
+
+def discount_diff() -> Column:
+    """Discounted total minus the amount charged, exact; positive when the customer was undercharged."""
+    return discounted_total() - F.col("total_usd")
+
+
 def silver_orders(
     orders: DataFrame, max_discount: Decimal = Decimal("80"), tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:
@@ -56,8 +66,7 @@ def silver_orders(
     stay 'Ok'); else 'Ok'.
     """
     discount = F.col("discount_pct")
-    expected = F.col("subtotal_usd") * (dec(1) - discount / dec(100))
-    diff = expected - F.col("total_usd")
+    expected, diff = discounted_total(), discount_diff()
     status = (
         F.when((discount < dec(0)) | (discount > F.lit(max_discount)), INVALID_DISCOUNT)
         .when(diff > F.lit(tolerance), DISCOUNT_MISMATCH)

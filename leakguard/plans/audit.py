@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakguard.operators import gold, merge, quality, reports, silver
+from leakguard.operators import cleaning, gold, merge, quality, reports, silver
 from leakguard.session import ensure_checkpoint_dir, work_dir
-from leakguard.sources import catalog, store
+from leakguard.sources import catalog, editions, store
 
 
 class StrictLoadError(RuntimeError):
@@ -25,9 +26,9 @@ class StrictLoadError(RuntimeError):
 def strict_load(spark: SparkSession, df: DataFrame, table: str, namespace: str = catalog.DEFAULT_NAMESPACE) -> DataFrame:
     """Store ``df`` as the bronze table only if ``load_violations`` finds nothing; else raise.
 
-    The check runs before anything is written. The table is written to a fresh
-    folder and only then registered under its name, so a failed or refused load
-    leaves an earlier table untouched and no partial table behind.
+    The check runs before anything is written. The table is written to a fresh folder, to which
+    its name then points in one step, so a load that fails, stops or is refused leaves an earlier
+    table as it was and no partial table behind.
     """
     counts = {
         r["problem"]: r["n"]
@@ -39,8 +40,10 @@ def strict_load(spark: SparkSession, df: DataFrame, table: str, namespace: str =
     catalog.ensure_namespace(spark, namespace)
     location = work_dir(spark, "leakguard", "catalog", "strict", catalog.BRONZE[table], f"v-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return spark.table(name)
 
 
@@ -107,6 +110,40 @@ def revenue_leakage_audit(
     return out
 
 
+def clean_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Sort the rows of the four raw tables by outcome (see ``cleaning``) and publish them together under ``path``.
+
+    Returns the number of rows for each table and outcome. ``accepted_rows`` and ``quarantined_rows``
+    read what was published last; a run that stops before the end changes nothing there.
+    """
+    edition = editions.Edition(spark, path)
+
+    def put(name: str, **references: str) -> None:
+        keys = {column: accepted_rows(edition, table).select(column) for column, table in references.items()}
+        edition.write(name, cleaning.classify(tables[name], name, keys), "outcome")
+
+    put("customers")
+    put("products")
+    put("shop_orders", customer_id="customers")
+    put("order_items", order_id="shop_orders", product_id="products")
+    edition.publish()
+    counts = [
+        edition.read(name).groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "outcome", "row_count")
+        for name in edition.schemas
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def accepted_rows(edition: editions.Edition, table: str) -> DataFrame:
+    """The rows of a raw table that are fit for the audit, in its own columns."""
+    return edition.read(table).where(F.col("outcome") == cleaning.ACCEPTED).drop("outcome")
+
+
+def quarantined_rows(edition: editions.Edition, table: str) -> DataFrame:
+    """All other rows, with the outcome that kept each out."""
+    return edition.read(table).where(F.col("outcome") != cleaning.ACCEPTED)
+
+
 def changed_customers(spark: SparkSession, orders_path: str, since: int) -> DataFrame:
     """Customers with an order row that came, went or changed after a version of the stored orders."""
     before, now = store.manifest(spark, orders_path, since), store.manifest(spark, orders_path)

@@ -12,8 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leakguard.operators import analytics, deliveries, estimates, gold, identity, merge, model, quality, reports, silver
-from leakguard.plans import audit
+from leakguard.operators import analytics, corrections, deliveries, estimates, gold, identity, merge, model, quality, reports, silver
+from leakguard.plans import audit, history
 from leakguard.session import work_dir
 from leakguard.sources import catalog, files, order_files, store
 from leakguard.sources import tables as src
@@ -377,3 +377,24 @@ def incremental_customer_risk_refresh(spark: SparkSession, tables_dir: str) -> D
     profiles = _stored_for(spark, tables_dir, "risk_profiles", "shop_orders", "customers")
     good = order_files.good_order_rows(_parsed_deliveries(spark, tables_dir))
     return audit.refresh_customer_risk(spark, path, profiles, good, src.customers(spark, tables_dir))
+
+
+def customer_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extend the stored history of risk tiers by all deliveries it has not seen; return it whole."""
+    base = _stored_for(spark, tables_dir, "risk_history", "shop_orders", "customers")
+    if not store.exists(spark, f"{base}/orders"):
+        store.write_all(merge.as_stored(src.orders(spark, tables_dir)), f"{base}/orders", "order_id")
+    good = order_files.good_order_rows(_parsed_deliveries(spark, tables_dir))
+    return history.refresh_risk_history(spark, f"{base}/orders", f"{base}/tiers", good, src.customers(spark, tables_dir))
+
+
+def delivery_leakage_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much leakage each order delivery corrects, and how much its new orders add."""
+    good = order_files.good_order_rows(_parsed_deliveries(spark, tables_dir))
+    return corrections.delivery_leakage_corrections(src.orders(spark, tables_dir), good)
+
+
+def clean_bronze_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the rows of the raw tables that are fit for the audit, and the others apart; rows per outcome."""
+    tables = {name: src.read_table(spark, tables_dir, name) for name in ("customers", "products", "shop_orders", "order_items")}
+    return audit.clean_tables(spark, tables, work_dir(spark, "leakguard", "clean", _dataset_key(tables_dir)))

@@ -59,6 +59,7 @@ CASES = {
     "discount_abuse_by_source_folded": sql.DISCOUNT_ABUSE_BY_SOURCE_FOLDED,
     "order_line_reconciliation": sql.ORDER_LINE_RECONCILIATION,
     "catalog_price_drift": sql.CATALOG_PRICE_DRIFT,
+    "clean_bronze_tables": sql.CLEAN_BRONZE_TABLES,
 }
 
 ORDERED = {"high_risk_customers", "low_margin_products", "top_profit_products", "risk_by_country"}
