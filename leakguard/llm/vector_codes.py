@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakguard.llm.vectors import all_finite, join_few, matrix
+from leakguard.llm.vectors import all_finite, matrix
+from leakguard.operators.joins import join_few
 from leakguard.session import ensure_checkpoint_dir
 
 PARTS, ENTRIES, ROUNDS = 8, 16, 6

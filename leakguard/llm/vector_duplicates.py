@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from leakguard.llm.batches import ragged
 from leakguard.llm.components import connected_components
-from leakguard.llm.vectors import all_finite, join_few, matrix
+from leakguard.llm.vectors import all_finite, matrix
+from leakguard.operators.joins import join_few
 from leakguard.session import ensure_checkpoint_dir
 
 #: Length of a step on each direction; vectors have length one.
