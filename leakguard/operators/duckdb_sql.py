@@ -475,3 +475,15 @@ each_row AS (
   UNION ALL SELECT 'order_items', outcome, 1 FROM i_out)
 SELECT table_name, outcome, CAST(sum(n) AS BIGINT) AS row_count FROM each_row WHERE n > 0 GROUP BY ALL
 """
+
+DISCOUNTED_ORDER_BURSTS = """
+WITH d AS (
+  SELECT customer_id, order_id, order_time, subtotal_usd * discount_pct * 0.01 AS discount,
+         subtotal_usd * (1 - discount_pct * 0.01) - total_usd AS leak,
+         lag(order_time) OVER (PARTITION BY customer_id ORDER BY order_time) AS before
+  FROM shop_orders WHERE customer_id IS NOT NULL AND discount_pct > 0),
+n AS (SELECT *, sum(CASE WHEN order_time < before + INTERVAL 24 HOUR THEN 0 ELSE 1 END) OVER (PARTITION BY customer_id ORDER BY order_time) AS burst FROM d)
+SELECT customer_id, min(order_time) AS burst_start, max(order_time) AS burst_end, count(DISTINCT order_id) AS discounted_orders,
+       CAST(round(sum(discount), 2) AS DECIMAL(38,2)) AS total_discount_usd, CAST(round(sum(leak), 2) AS DECIMAL(38,2)) AS discount_leakage_usd
+FROM n GROUP BY customer_id, burst HAVING count(DISTINCT order_id) >= 2
+"""

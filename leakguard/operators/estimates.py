@@ -41,18 +41,28 @@ def approx_order_leakage_quantiles(
     )
 
 
-def sampled_revenue_leakage_estimate(silver_items: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sample_lines(items: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Keep each row of a table with probability ``fraction``, by a hash of the seed and its place in its file.
+
+    ``items`` must come straight from files. The same seed keeps the same rows, however the
+    files are split among tasks.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return items.where(drawn < fraction)
+
+
+def sampled_revenue_leakage_estimate(silver_items: DataFrame, fraction: float = 0.01, seed: int = 17, drawn: bool = False) -> DataFrame:
     """Estimate expected revenue, realized revenue and their gap from a Bernoulli sample of lines.
 
-    Each line is kept independently with probability ``fraction`` (the same seed keeps
-    the same lines). The estimate of a total is (sum over kept lines) / fraction, and
+    Each line is kept independently with probability ``fraction``. With ``drawn``, the lines are
+    such a sample already, see ``sample_lines``. The estimate of a total is (sum over kept lines) / fraction, and
     its variance under Poisson sampling is (1 - f) / f^2 x (sum of squares over kept
     lines); the interval is estimate +- 1.96 standard errors. A small sample may hold none
     of the few lines with large differences, so the squares count one more line with the
     largest amount in the sample. NULL amounts count as 0.
     """
     f = float(fraction)
-    kept = silver_items.sample(withReplacement=False, fraction=f, seed=seed)
+    kept = silver_items if drawn else silver_items.sample(withReplacement=False, fraction=f, seed=seed)
     e = F.coalesce(F.col("expected_linetotal_usd"), F.lit(0)).cast("double")
     r = F.coalesce(F.col("line_total_usd"), F.lit(0)).cast("double")
     values = kept.select(e.alias("expected_revenue"), r.alias("realized_revenue"), (e - r).alias("revenue_diff"))

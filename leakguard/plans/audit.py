@@ -144,6 +144,24 @@ def quarantined_rows(edition: editions.Edition, table: str) -> DataFrame:
     return edition.read(table).where(F.col("outcome") != cleaning.ACCEPTED)
 
 
+def ingest_deliveries(spark: SparkSession, parsed: DataFrame, path: str) -> DataFrame:
+    """Store parsed delivery lines under ``path``, good rows apart from bad ones; returns the good rows.
+
+    All lines are parsed once and published together. ``quarantined_lines`` reads the bad ones.
+    """
+    bad = F.col("reason").isNotNull()
+    edition = editions.Edition(spark, path)
+    lines = parsed.withColumn("line", F.when(bad, F.col("line"))).withColumn("outcome", F.when(bad, "quarantined").otherwise("good"))
+    edition.write("lines", lines, "outcome")
+    edition.publish()
+    return edition.read("lines").where("outcome = 'good'").select("file_name", "line_no", "received_at", *merge.FIELDS)
+
+
+def quarantined_lines(edition: editions.Edition) -> DataFrame:
+    """Bad delivery lines with their raw text and the first reason they failed."""
+    return edition.read("lines").where("outcome = 'quarantined'").select("file_name", "line_no", "received_at", "line", "reason")
+
+
 def changed_customers(spark: SparkSession, orders_path: str, since: int) -> DataFrame:
     """Customers with an order row that came, went or changed after a version of the stored orders."""
     before, now = store.manifest(spark, orders_path, since), store.manifest(spark, orders_path)

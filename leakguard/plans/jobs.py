@@ -12,7 +12,21 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leakguard.operators import analytics, corrections, deliveries, estimates, gold, identity, merge, model, quality, reports, silver
+from leakguard.operators import (
+    analytics,
+    bursts,
+    corrections,
+    deliveries,
+    estimates,
+    gold,
+    identity,
+    lookalikes,
+    merge,
+    model,
+    quality,
+    reports,
+    silver,
+)
 from leakguard.plans import audit, history
 from leakguard.session import work_dir
 from leakguard.sources import catalog, files, order_files, store
@@ -283,7 +297,8 @@ def approx_order_leakage_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def sampled_revenue_leakage_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return estimates.sampled_revenue_leakage_estimate(silver_order_items(spark, tables_dir))
+    lines = estimates.sample_lines(spark.read.parquet(src.table_path(tables_dir, "order_items")))
+    return estimates.sampled_revenue_leakage_estimate(silver.silver_order_items(lines), drawn=True)
 
 
 def approx_top_products_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,11 +320,8 @@ def ingest_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns the stored good rows. Both tables are replaced on each run.
     """
-    parsed = _parsed_deliveries(spark, tables_dir)
-    base = work_dir(spark, "leakguard", "ingest", _dataset_key(tables_dir))
-    order_files.good_order_rows(parsed).write.mode("overwrite").parquet(f"{base}/orders_good")
-    order_files.quarantined_rows(parsed).write.mode("overwrite").parquet(f"{base}/orders_quarantine")
-    return spark.read.parquet(f"{base}/orders_good")
+    path = work_dir(spark, "leakguard", "ingest", _dataset_key(tables_dir))
+    return audit.ingest_deliveries(spark, _parsed_deliveries(spark, tables_dir), path)
 
 
 def delivery_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,3 +410,16 @@ def clean_bronze_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the rows of the raw tables that are fit for the audit, and the others apart; rows per outcome."""
     tables = {name: src.read_table(spark, tables_dir, name) for name in ("customers", "products", "shop_orders", "order_items")}
     return audit.clean_tables(spark, tables, work_dir(spark, "leakguard", "clean", _dataset_key(tables_dir)))
+
+
+# --- accounts and habits of one person ------------------------------------------
+
+def likely_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accounts, old or new, whose names and addresses differ by a typing error at most."""
+    accounts = src.customers(spark, tables_dir).unionByName(src.new_accounts(spark, tables_dir))
+    return lookalikes.likely_duplicate_customers(accounts)
+
+
+def discounted_order_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounted orders that a customer placed in quick succession."""
+    return bursts.discounted_order_bursts(src.orders(spark, tables_dir))

@@ -80,6 +80,7 @@ SCHEMAS = {
     "shop_orders": ORDERS,
     "order_items": ORDER_ITEMS,
     "order_files": ORDER_FILES,
+    "new_accounts": CUSTOMERS,
 }
 
 

@@ -4,10 +4,9 @@ Dialect: comma separator, fields optionally enclosed in double quotes with
 doubled inner quotes, ``\\N`` for NULL, one header row; fields bind by position.
 Every field is read as text and then cast, because the CSV reader's own boolean
 parsing rejects the ``1``/``0`` the exports use. Quoted fields may contain line
-breaks, which needs ``multiLine`` (a file is then read by one task), so it is on for
-names of customers and products, and off for order lines, which hold numbers alone. Files of
-orders split unless ``load_orders`` is asked for ``multi_line``; without it, an order with a
-line break in a text field is read as two broken rows.
+breaks, which needs ``multiLine`` (a file is then read by one task), so it is on wherever
+a table has text, and off for order lines, which hold numbers alone. Large files of orders
+known to have no line breaks can be split among tasks with ``load_orders(..., multi_line=False)``.
 """
 
 from __future__ import annotations
@@ -56,8 +55,8 @@ def load_products(spark: SparkSession, path: str) -> DataFrame:
     return read_typed_csv(spark, path, "products", multi_line=True)
 
 
-def load_orders(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """``multi_line`` is for exports whose text fields may hold line breaks."""
+def load_orders(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Without ``multi_line``, files are split, and a row whose text holds a line break is read as two broken ones."""
     return read_typed_csv(spark, path, "shop_orders", multi_line)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leakguard import schemas
 
-TABLE_NAMES = ("customers", "products", "shop_orders", "order_items", "order_files")
+TABLE_NAMES = ("customers", "products", "shop_orders", "order_items", "order_files", "new_accounts")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,3 +41,7 @@ def order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_files")
+
+
+def new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "new_accounts")

@@ -60,6 +60,7 @@ CASES = {
     "order_line_reconciliation": sql.ORDER_LINE_RECONCILIATION,
     "catalog_price_drift": sql.CATALOG_PRICE_DRIFT,
     "clean_bronze_tables": sql.CLEAN_BRONZE_TABLES,
+    "discounted_order_bursts": sql.DISCOUNTED_ORDER_BURSTS,
 }
 
 ORDERED = {"high_risk_customers", "low_margin_products", "top_profit_products", "risk_by_country"}

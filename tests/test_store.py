@@ -88,7 +88,7 @@ def test_orders_with_line_breaks_in_text(spark):
     head = "order_id,customer_id,order_time,payment_method,discount_pct,subtotal_usd,total_usd,country,device,source\n"
     rows = '1,7,2025-01-02 03:04:05,card,10.00,100.00,90.00,US,web,"two\nlines"\n2,7,2025-01-02 03:04:05,"a\r\nb",10.00,100.00,90.00,US,"c\rd",email\n'
     spark.createDataFrame([((head + rows).rstrip("\n"),)], "value string").coalesce(1).write.text(path)
-    first, second = csv_files.load_orders(spark, path, multi_line=True).orderBy("order_id").collect()
+    first, second = csv_files.load_orders(spark, path).orderBy("order_id").collect()
     assert (first["order_id"], first["source"], first["device"]) == (1, "two\nlines", "web")
     assert (second["payment_method"], second["device"], second["source"]) == ("a\r\nb", "c\rd", "email")
 
