@@ -1,17 +1,19 @@
-"""Passages that repeat across documents, found where they share twelve words in a row.
-
-A document is a row of five-word shingles. Two passages of at least 50 words whose shingles
-have a Jaccard similarity of 0.8 or more always share 24 words in a row: each changed place
-costs nine shingles or more, so such passages have few of them. In all stretches of 24 words,
-the twelve words in a row with the smallest hash are a meeting place, about eight for every
-50 words. So similar passages meet at one place or more, whatever was changed in them.
-
-At each meeting place, every document is compared with the first one there, never with all.
-The comparison reads all shingles of both: it finds the longest stretch around the meeting
-place in which their Jaccard similarity is high enough. Documents that share too little with
-the first one may share more with each other. That must be words which the first one lacks, so
-they meet again where they have such words in common, until no document is left without a match
-that shares its place with another. Phrases in very many documents thus never need all pairs.
+"""Passages that repeat across documents, found through compact windows of their min-hashes.
+
+A document is a row of five-word shingles. Under a hash function, the shingle with the smallest hash
+stands for every passage that holds it and no smaller one. These passages are a compact window: a
+first and a last shingle that they may reach. The windows are the nodes of a Cartesian tree over the
+hashes. Only those wide enough for a passage of 50 words matter: about two for every 50 words.
+Similar passages have most shingles in common, so under most functions they have the same smallest one.
+
+Documents meet where their windows have the same signature: each is compared with the first document
+that has it and with a typical one, whose words around there most others have too, never with all.
+Two documents are worth a closer look if windows of enough functions
+overlap in both, wide enough for one passage. Then all shingles of both are read, to find the longest
+stretch in which their Jaccard similarity is high enough.
+
+Where many documents share a phrase, the first one with it may match none of them. So those that
+did not match meet once more, at the shingles just beyond the phrase.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakguard.llm.batches import texts
@@ -31,12 +33,12 @@ from leakguard.session import ensure_checkpoint_dir
 SHINGLE = 5
 #: A passage has at least so many words.
 LEAST_WORDS = 50
-#: Words in a row that similar passages always share, and those of them that make a meeting place.
-RUN, GRAM = 24, 12
-#: Shingles on each side of a meeting place that a passage of the least size around it may take up.
-NEAR = LEAST_WORDS
-#: Pairs of shingles to look at where a common phrase ends. A change right there spoils six at most in a short passage.
-EDGE = 8
+#: Shingles in such a passage.
+LEAST = LEAST_WORDS - SHINGLE + 1
+#: Hash functions (a power of two), and how many of them must agree on a passage.
+FUNCTIONS, ENOUGH = 8, 2
+#: Shingles in the shortest phrase beyond which documents meet again, and how many to look at on each side.
+PHRASE, EDGE = 12, 8
 #: Words that a passage may have more or fewer than its source before the place looked at.
 SHIFT = 12
 #: Shingles in a row that must agree at both ends of a passage.
@@ -56,19 +58,50 @@ def shingles(text: bytes) -> np.ndarray:
     return sum(hashes[i : i + size] * odd for i, odd in enumerate(ODD))
 
 
-def meeting_places(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where a document can meet others, by its shingles: keys, and their places."""
-    if len(found) < LEAST_WORDS // 2:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    size = len(found) - GRAM + SHINGLE
-    grams = sum(found[i : i + size] * odd for i, odd in zip((0, SHINGLE - 1, GRAM - SHINGLE), ODD, strict=False))
-    order = (grams ^ (grams >> np.uint64(31))) * ODD[3]
-    stretches = np.lib.stride_tricks.sliding_window_view(order, RUN - GRAM + 1)
-    places = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
-    keys = grams[places]
-    # One word over and over is one place.
-    new = np.concatenate([[True], keys[1:] != keys[:-1]])
-    return keys[new], places[new]
+def surroundings(found: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each shingle, a hash of all those within half a passage of it, in the same document."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((found ^ (found >> np.uint64(32))) * ODD[4])])
+    here = np.arange(len(found))
+    begins = np.maximum(here - LEAST // 2, np.searchsorted(owner, owner))
+    ends = np.minimum(here + LEAST // 2, np.searchsorted(owner, owner, "right"))
+    return sums[ends] - sums[begins]
+
+
+def compact_windows(found: np.ndarray, owner: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of one hash function that are wide enough for a passage: signature, place, begin and end.
+
+    ``found``: the shingles of some documents in a row; ``owner``: the document of each. The place is that
+    of the smallest hash; ``begin`` and ``end`` are the first and last shingle that passages with it can reach.
+    """
+    if len(found) < LEAST:
+        return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3
+    # The low bits tell where a hash stands, which is unambiguous within a passage of the least size.
+    low = (1 << 20) - 1
+    mixed = (found ^ (found >> np.uint64(29))) * (ODD[number % len(ODD)] + np.uint64(2 * number))
+    hashes = (mixed ^ (mixed >> np.uint64(32))) * ODD[2]
+    least = (hashes & ~np.uint64(low)) | (np.arange(len(found), dtype=np.uint64) & np.uint64(low))
+    size = 1
+    while size < LEAST:
+        step = min(size, LEAST - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    starts = np.flatnonzero(owner[: len(least)] == owner[LEAST - 1 :])
+    least = least[starts]
+    new = np.flatnonzero(np.concatenate([np.ones(min(len(least), 1), bool), least[1:] != least[:-1]]))
+    begins = starts[new]
+    ends = starts[np.concatenate([new[1:], [len(starts)]]) - 1] + LEAST - 1 if len(new) else begins
+    places = begins + ((least[new].astype(np.int64) & low) - begins & low)
+    keys = found[places] * ODD[3] & ~np.uint64(FUNCTIONS - 1) | np.uint64(number)
+    return keys, places, begins, ends
+
+
+def agreeing(spots: dict[str, np.ndarray], i: int) -> bool:
+    """Do windows of enough functions overlap with those of spot ``i`` in both documents, wide enough for a passage?"""
+    wide = True
+    for begin, end in (("begin", "end"), ("source_begin", "source_end")):
+        overlap = np.minimum(spots[end], spots[end][i]) - np.maximum(spots[begin], spots[begin][i]) + 1
+        wide &= overlap >= LEAST - SHIFT
+    return len(np.unique(spots["key"][wide] & FUNCTIONS - 1)) >= ENOUGH
 
 
 def shared(own: np.ndarray, source: np.ndarray, shift: int, begin: int, end: int) -> np.ndarray:
@@ -120,27 +153,19 @@ def common_stretch(own: np.ndarray, source: np.ndarray, at: int, source_at: int,
     return begin + low, begin + high, *ends_at, alike
 
 
-def lacking(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> np.ndarray:
-    """Keys of neighbouring shingles around ``at``, two by two, that the source lacks around ``source_at``.
+def beyond_phrase(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> np.ndarray:
+    """Places of the shingles just before and after the phrase around ``at`` that both texts have; none if it is short."""
 
-    Of each stretch that it lacks, those nearest to ``at``: similar texts have some of them in common.
-    """
-    begin, end = max(0, at - NEAR), min(len(own), at + GRAM - SHINGLE + 1 + NEAR)
-    has = shared(own, source, source_at - at, begin, end).any(axis=1)
-    part = own[begin:end].astype(np.uint64)
-    lacks = ~(has[:-1] & has[1:])
-    here = at - begin
-    chosen = np.zeros(len(lacks), bool)
-    for side in (slice(here, None), slice(here - 1 if here else len(lacks), None, -1)):
-        row, run = lacks[side], np.arange(len(lacks[side]))
-        chosen[side] = row & (run - np.maximum.accumulate(np.where(row, -1, run)) <= EDGE)
-    return np.unique(((part[:-1] << np.uint64(16)) | part[1:])[chosen])
+    def run(a: np.ndarray, b: np.ndarray) -> int:
+        size = min(len(a), len(b), LEAST_WORDS)
+        same = a[:size] == b[:size]
+        return size if same.all() else int(same.argmin())
 
-
-def same_words(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> bool:
-    """Do both texts have the meeting place there? Not so for another row with the same key."""
-    size = GRAM - SHINGLE + 1
-    return at + size <= len(own) and np.array_equal(own[at : at + size], source[source_at : source_at + size])
+    first = at - run(own[:at][::-1], source[:source_at][::-1])
+    last = at + run(own[at:], source[source_at:])
+    if last - first < PHRASE:
+        return np.zeros(0, np.int64)
+    return np.concatenate([np.arange(max(0, first - EDGE), first), np.arange(last, min(last + EDGE, len(own) - 1))])
 
 
 def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -155,100 +180,131 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
     return _passages(docs, key, text, similarity).drop("text_hash").withColumnRenamed("id", key)
 
 
+SPOT = ["key", "at", "begin", "end"]
+
+
 def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) -> DataFrame:
     """As ``repeated_passages``, with ``text_hash`` to tell apart the texts of rows with the same ``id``."""
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
+    this = F.struct("id", *SPOT[1:])
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = [meeting_places(shingles(t)) for t in texts(part["text"])]
-                ids = np.repeat(part["id"].to_numpy(), [len(keys) for keys, _ in found])
-                keys, places = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids), pa.array(places.astype(np.int32))], ["place", "id", "at"])
+            found = [shingles(t) for t in texts(batch["text"])]
+            sizes = np.array([len(f) for f in found], np.int64)
+            # About a hundred thousand shingles at once, or one longer document.
+            piece = np.cumsum(sizes) >> 17
+            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(found)]
+            ids = batch["id"].to_numpy()
+            for begin, end in zip(cuts, cuts[1:], strict=False):
+                if sizes[begin:end].sum() < LEAST:
+                    continue
+                owner = np.repeat(np.arange(begin, end), sizes[begin:end])
+                first = np.cumsum(sizes[begin:end]) - sizes[begin:end]
+                together = np.concatenate(found[begin:end])
+                around = surroundings(together, owner).view(np.int64)
+                for number in range(FUNCTIONS):
+                    keys, *spots = compact_windows(together, owner, number)
+                    own, content = owner[spots[0]], around[spots[0]]
+                    spots = [pa.array((s - first[own - begin]).astype(np.int32)) for s in spots]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(content), pa.array(keys.view(np.int64)), *spots], ["id", "content", *SPOT])
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             short = [(shingles(t) >> np.uint64(48)).astype("<u2").tobytes() for t in texts(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(short, pa.binary())], ["id", "text_hash", "shingles"])
 
-    def pairs(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for at in range(batch.num_rows):
-            own_id, source_id, spots, text_hash, *stored = (column[at].as_py() for column in batch.columns)
-            own, source = (np.frombuffer(x, "<u2") for x in stored)
-            spots = [s for s in spots if same_words(own, source, s["at"], s["source_at"])]
-            yield own_id, source_id, sorted(spots, key=lambda s: (s["at"], s["source_at"])), text_hash, own, source
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "start", "words", "source_id", "source_start", "similarity", "text_hash"]
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64(), pa.int64())
         for batch in batches:
-            out: list[tuple] = []
-            for own_id, source_id, spots, text_hash, own, source in pairs(batch):
-                covered = -1
-                for spot in spots:
-                    if spot["at"] <= covered:
-                        continue
-                    stretch = common_stretch(own, source, spot["at"], spot["source_at"], similarity)
-                    if stretch and max(stretch[1] - stretch[0], stretch[3] - stretch[2]) + SHINGLE >= LEAST_WORDS:
-                        first, covered, source_start, _, alike = stretch
-                        out.append((own_id, first, covered - first + SHINGLE, source_id, source_start, alike, text_hash))
-                    else:
-                        out.append((own_id, spot["at"], None, source_id, spot["source_at"], None, text_hash))
-            columns = list(zip(*out, strict=True)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-    def meet_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one in range(0, batch.num_rows, 100):
-                keys, ids, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-                for own_id, source_id, spots, _, own, source in pairs(batch.slice(one, 100)):
-                    for spot in spots:
-                        found = lacking(own, source, spot["at"], spot["source_at"])
-                        met_at = np.array([source_id, spot["source_at"]]).view(np.uint64)
-                        keys.append((found * ODD[0]) ^ (met_at[:1] * ODD[1] + met_at[1:] * ODD[2]))
-                        ids.append(np.full(len(found), own_id))
-                        places.append(np.full(len(found), spot["at"], np.int32))
-                columns = (np.concatenate(keys).view(np.int64), np.concatenate(ids), np.concatenate(places))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "id", "at"])
-
-    def with_first(places: DataFrame) -> DataFrame:
-        """The places where documents meet, each row with the first document there."""
-        places = places.repartition("place")  # both uses below share this shuffle
-        first = places.groupBy("place").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("last > first.id")
-        return places.join(first.select("place", "first"), "place").where("struct(id, at) != first").checkpoint()
-
-    def both_texts(met: DataFrame) -> DataFrame:
-        """The spots where a document meets a first one, with the shingles of both."""
-        spots = F.collect_set(F.struct("at", F.col("first.at").alias("source_at"))).alias("spots")
-        met = met.groupBy("id", F.col("first.id").alias("source_id")).agg(spots)
-        sources = short.select(F.col("id").alias("source_id"), F.col("shingles").alias("source_shingles"))
-        return met.join(short, "id").join(sources, "source_id").select("id", "source_id", "spots", "text_hash", "shingles", "source_shingles")
-
-    met = with_first(rows.mapInArrow(meet, "place long, id long, at int"))
-    # Sixteen bits of each shingle are enough where many in a row must agree.
-    short = rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(shorten, "id long, text_hash long, shingles binary")
-    short = short.join(met.select("id").union(met.select("first.id")).distinct(), "id", "left_semi").checkpoint()
-    later, passages = met.where("id > first.id"), None
-    while True:
-        compared = both_texts(later).mapInArrow(
-            compare, "id long, start int, words int, source_id long, source_start int, similarity double, text_hash long"
+            found: list[tuple] = []
+            again: list[tuple] = []
+            for at in range(batch.num_rows):
+                own_id, source_id, text_hash, *stored = (batch[c][at].as_py() for c in ("id", "source_id", "text_hash", "shingles", "source_shingles"))
+                own, source = (np.frombuffer(x, "<u2") for x in stored)
+                passages, places = compared(own, source, batch["spots"][at].values, similarity)
+                found += [(own_id, *p, source_id, text_hash) for p in passages]
+                # Both texts need the same first partner to meet again, so chance meetings are rare.
+                pair = own[places].astype(np.uint64) << np.uint64(16) | own[places + 1]
+                keys = (pair * ODD[0]) ^ (np.array([source_id]).view(np.uint64) * ODD[1])
+                again += [(own_id, k, p) for k, p in zip(keys.view(np.int64).tolist(), places.tolist(), strict=True)]
+            columns = [list(c) for c in zip(*found, strict=True)] or [[]] * 7
+            own_id, key, place = [list(c) for c in zip(*again, strict=True)] or [[]] * 3
+            more = len(again)
+            ids, start, words, source_start, alike, source_id, text_hash = columns
+            none = [None] * more
+            arrays = [
+                pa.array(ids + own_id, pa.int64()),
+                pa.array(start + place, pa.int32()),
+                pa.array(words + none, pa.int32()),
+                pa.array(source_id + none, pa.int64()),
+                pa.array(source_start + none, pa.int32()),
+                pa.array(alike + none, pa.float64()),
+                pa.array(text_hash + none, pa.int64()),
+                pa.array([None] * len(found) + key, pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "start", "words", "source_id", "source_start", "similarity", "text_hash", "key"])
+
+    def met(windows: DataFrame) -> DataFrame:
+        """Pairs of documents that share signatures, with all such spots: each beside the first and the typical one."""
+        group = Window.partitionBy("key")
+        crowded = windows.withColumn("last", F.max("id").over(group)).withColumn("first", F.min(this).over(group)).where("last > first.id")
+        alike = crowded.withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("key", "content")))
+        alike = alike.withColumn("typical", F.first(this).over(group.orderBy(F.desc("alike"), "id", "at")))
+        partners = alike.select("key", this.alias("one"), F.explode(F.array_distinct(F.array("first", "typical"))).alias("other")).where("one.id != other.id")
+        later, earlier = F.greatest("one", "other"), F.least("one", "other")
+        pairs = partners.select("key", later.alias("later"), earlier.alias("earlier"))
+        spot = F.struct("key", *(f"later.{c}" for c in SPOT[1:]), *(F.col(f"earlier.{c}").alias(f"source_{c}") for c in SPOT[1:]))
+        return (
+            pairs.groupBy(F.col("later.id").alias("id"), F.col("earlier.id").alias("source_id"))
+            .agg(F.collect_set(spot).alias("spots"))
+            .where(F.size("spots") >= ENOUGH)
+            .checkpoint()
         )
-        compared = compared.checkpoint()
-        found = compared.where("words is not null")
-        passages = passages.union(found) if passages else found
-        done = passages.select(F.col("id").alias("done_id"), F.col("start").alias("from"), (F.col("start") + F.col("words")).alias("to"))
-        unmatched = compared.where("words is null").join(done, F.expr("id = done_id and start >= from and start < to"), "left_anti")
-        unmatched = unmatched.select("id", F.col("start").alias("at"), F.struct(F.col("source_id").alias("id"), F.col("source_start").alias("at")).alias("first")).checkpoint()
-        # Those that have a match can still be the source of others.
-        needed = unmatched.groupBy("first").agg(F.max("id").alias("last"))
-        again = met.join(needed, "first").where("id <= last").drop("last")
-        met = with_first(both_texts(again).mapInArrow(meet_again, "place long, id long, at int"))
-        later = met.where("id > first.id").join(unmatched.select("id", "at").distinct(), ["id", "at"], "left_semi")
-        if later.isEmpty():
-            return passages
+
+    def passages_of(pairs: DataFrame) -> DataFrame:
+        # Sixteen bits of each shingle are enough where many in a row must agree.
+        needed = pairs.select("id").union(pairs.select("source_id")).distinct()
+        short = rows.join(needed, "id", "left_semi").withColumn("text_hash", F.xxhash64("text"))
+        short = short.mapInArrow(shorten, "id long, text_hash long, shingles binary")
+        sources = short.select(F.col("id").alias("source_id"), F.col("shingles").alias("source_shingles"))
+        both = pairs.join(short, "id").join(sources, "source_id")
+        return both.mapInArrow(
+            compare, "id long, start int, words int, source_id long, source_start int, similarity double, text_hash long, key long"
+        ).checkpoint()
+
+    once = passages_of(met(rows.mapInArrow(sign, "id long, content long, key long, at int, begin int, end int")))
+    found = once.where("key is null")
+    done = found.select(F.col("id").alias("done_id"), F.col("start").alias("from"), (F.col("start") + F.col("words")).alias("to"))
+    again = once.where("key is not null").join(done, F.expr("id = done_id and start >= from and start < to"), "left_anti").distinct()
+    reach = LEAST_WORDS + SHIFT
+    windows = again.select("id", F.lit(0).alias("content"), "key", F.col("start").alias("at"), (F.col("start") - reach).alias("begin"), (F.col("start") + reach).alias("end"))
+    twice = passages_of(met(windows)).where("key is null")
+    one = F.min(F.struct("source_id", "source_start", "similarity")).alias("one")
+    return found.union(twice).groupBy("id", "start", "words", "text_hash").agg(one).select("id", "start", "words", "one.*", "text_hash")
+
+
+def compared(own: np.ndarray, source: np.ndarray, spots: pa.StructArray, similarity: float) -> tuple[list[tuple], np.ndarray]:
+    """The passages that a document shares with a source around the spots where they met.
+
+    Each is its first shingle, its words, its first shingle in the source and the similarity. Also
+    returns places just beyond phrases that both have, but that are part of no such passage.
+    """
+    columns = {f.name: spots.field(f.name).to_numpy() for f in spots.type}
+    order = np.lexsort((columns["source_at"], columns["at"]))
+    columns = {name: values[order] for name, values in columns.items()}
+    passages, beyond, covered = [], [np.zeros(0, np.int64)], -1
+    for i, (at, source_at) in enumerate(zip(columns["at"].tolist(), columns["source_at"].tolist(), strict=True)):
+        # Another row with the same key may have other words there.
+        if at <= covered or at >= len(own) or source_at >= len(source) or own[at] != source[source_at] or not agreeing(columns, i):
+            continue
+        stretch = common_stretch(own, source, at, source_at, similarity)
+        if stretch and max(stretch[1] - stretch[0], stretch[3] - stretch[2]) + SHINGLE >= LEAST_WORDS:
+            first, covered, source_start, _, alike = stretch
+            passages.append((first, covered - first + SHINGLE, source_start, alike))
+        else:
+            beyond.append(beyond_phrase(own, source, at, source_at))
+    return passages, np.unique(np.concatenate(beyond))
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
