@@ -35,8 +35,10 @@ SHINGLE = 5
 LEAST_WORDS = 50
 #: Shingles in such a passage.
 LEAST = LEAST_WORDS - SHINGLE + 1
-#: Hash functions (a power of two), and how many of them must agree on a passage.
-FUNCTIONS, ENOUGH = 8, 2
+#: Hash functions, and how many of them must agree on a passage.
+FUNCTIONS, ENOUGH = 5, 2
+#: A signature's low bits tell its function.
+TAGS = 8
 #: Shingles in the shortest phrase beyond which documents meet again, and how many to look at on each side.
 PHRASE, EDGE = 12, 8
 #: Words that a passage may have more or fewer than its source before the place looked at.
@@ -91,7 +93,7 @@ def compact_windows(found: np.ndarray, owner: np.ndarray, number: int) -> tuple[
     begins = starts[new]
     ends = starts[np.concatenate([new[1:], [len(starts)]]) - 1] + LEAST - 1 if len(new) else begins
     places = begins + ((least[new].astype(np.int64) & low) - begins & low)
-    keys = found[places] * ODD[3] & ~np.uint64(FUNCTIONS - 1) | np.uint64(number)
+    keys = found[places] * ODD[3] & ~np.uint64(TAGS - 1) | np.uint64(number)
     return keys, places, begins, ends
 
 
@@ -101,7 +103,7 @@ def agreeing(spots: dict[str, np.ndarray], i: int) -> bool:
     for begin, end in (("begin", "end"), ("source_begin", "source_end")):
         overlap = np.minimum(spots[end], spots[end][i]) - np.maximum(spots[begin], spots[begin][i]) + 1
         wide &= overlap >= LEAST - SHIFT
-    return len(np.unique(spots["key"][wide] & FUNCTIONS - 1)) >= ENOUGH
+    return len(np.unique(spots["key"][wide] & TAGS - 1)) >= ENOUGH
 
 
 def shared(own: np.ndarray, source: np.ndarray, shift: int, begin: int, end: int) -> np.ndarray:
@@ -203,7 +205,7 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
                 owner = np.repeat(np.arange(begin, end), sizes[begin:end])
                 first = np.cumsum(sizes[begin:end]) - sizes[begin:end]
                 together = np.concatenate(found[begin:end])
-                around = surroundings(together, owner).view(np.int64)
+                around = (surroundings(together, owner) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 for number in range(FUNCTIONS):
                     keys, *spots = compact_windows(together, owner, number)
                     own, content = owner[spots[0]], around[spots[0]]
@@ -273,7 +275,7 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
             compare, "id long, start int, words int, source_id long, source_start int, similarity double, text_hash long, key long"
         ).checkpoint()
 
-    once = passages_of(met(rows.mapInArrow(sign, "id long, content long, key long, at int, begin int, end int")))
+    once = passages_of(met(rows.mapInArrow(sign, "id long, content int, key long, at int, begin int, end int")))
     found = once.where("key is null")
     done = found.select(F.col("id").alias("done_id"), F.col("start").alias("from"), (F.col("start") + F.col("words")).alias("to"))
     again = once.where("key is not null").join(done, F.expr("id = done_id and start >= from and start < to"), "left_anti").distinct()
