@@ -97,13 +97,28 @@ def compact_windows(found: np.ndarray, owner: np.ndarray, number: int) -> tuple[
     return keys, places, begins, ends
 
 
+#: Shingles that a window may reach to each side of its place, as far as it is noted.
+MOST_REACH = (1 << 14) - 1
+
+
+def packed(places: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Place, reach to the left and reach to the right as one number that sorts by place."""
+    return places << 28 | np.minimum(places - begins, MOST_REACH) << 14 | np.minimum(ends - places, MOST_REACH)
+
+
+def unpacked(spots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, begin and end."""
+    places = spots >> 28
+    return places, places - (spots >> 14 & MOST_REACH), places + (spots & MOST_REACH)
+
+
 def agreeing(spots: dict[str, np.ndarray], i: int) -> bool:
     """Do windows of enough functions overlap with those of spot ``i`` in both documents, wide enough for a passage?"""
     wide = True
     for begin, end in (("begin", "end"), ("source_begin", "source_end")):
         overlap = np.minimum(spots[end], spots[end][i]) - np.maximum(spots[begin], spots[begin][i]) + 1
         wide &= overlap >= LEAST - SHIFT
-    return len(np.unique(spots["key"][wide] & TAGS - 1)) >= ENOUGH
+    return len(np.unique(spots["tag"][wide])) >= ENOUGH
 
 
 def shared(own: np.ndarray, source: np.ndarray, shift: int, begin: int, end: int) -> np.ndarray:
@@ -182,14 +197,11 @@ def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity:
     return _passages(docs, key, text, similarity).drop("text_hash").withColumnRenamed("id", key)
 
 
-SPOT = ["key", "at", "begin", "end"]
-
-
 def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) -> DataFrame:
     """As ``repeated_passages``, with ``text_hash`` to tell apart the texts of rows with the same ``id``."""
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
-    this = F.struct("id", *SPOT[1:])
+    this = F.struct("id", "spot")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,15 +219,19 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
                 together = np.concatenate(found[begin:end])
                 around = (surroundings(together, owner) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 for number in range(FUNCTIONS):
-                    keys, *spots = compact_windows(together, owner, number)
-                    own, content = owner[spots[0]], around[spots[0]]
-                    spots = [pa.array((s - first[own - begin]).astype(np.int32)) for s in spots]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(content), pa.array(keys.view(np.int64)), *spots], ["id", "content", *SPOT])
+                    keys, places, begins, ends = compact_windows(together, owner, number)
+                    own = owner[places]
+                    before = first[own - begin]
+                    spots = packed(places - before, begins - before, ends - before)
+                    columns = (ids[own], around[places], keys.view(np.int64), spots)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "content", "key", "spot"])
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            short = [(shingles(t) >> np.uint64(48)).astype("<u2").tobytes() for t in texts(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(short, pa.binary())], ["id", "text_hash", "shingles"])
+            short = [(shingles(t) >> np.uint64(48)).astype("<u2") for t in texts(batch["text"])]
+            words = pa.array([len(s) + SHINGLE - 1 for s in short], pa.int32())
+            columns = [batch["id"], batch["text_hash"], words, pa.array([s.tobytes() for s in short], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "words", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,11 +268,12 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
         group = Window.partitionBy("key")
         crowded = windows.withColumn("last", F.max("id").over(group)).withColumn("first", F.min(this).over(group)).where("last > first.id")
         alike = crowded.withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("key", "content")))
-        alike = alike.withColumn("typical", F.first(this).over(group.orderBy(F.desc("alike"), "id", "at")))
+        alike = alike.withColumn("typical", F.first(this).over(group.orderBy(F.desc("alike"), "id", "spot")))
         partners = alike.select("key", this.alias("one"), F.explode(F.array_distinct(F.array("first", "typical"))).alias("other")).where("one.id != other.id")
         later, earlier = F.greatest("one", "other"), F.least("one", "other")
-        pairs = partners.select("key", later.alias("later"), earlier.alias("earlier"))
-        spot = F.struct("key", *(f"later.{c}" for c in SPOT[1:]), *(F.col(f"earlier.{c}").alias(f"source_{c}") for c in SPOT[1:]))
+        tag = F.pmod("key", F.lit(TAGS)).cast("byte")
+        pairs = partners.select(tag.alias("tag"), later.alias("later"), earlier.alias("earlier"))
+        spot = F.struct("later.spot", F.col("earlier.spot").alias("source_spot"), "tag")
         return (
             pairs.groupBy(F.col("later.id").alias("id"), F.col("earlier.id").alias("source_id"))
             .agg(F.collect_set(spot).alias("spots"))
@@ -265,25 +282,32 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
         )
 
     def passages_of(pairs: DataFrame) -> DataFrame:
-        # Sixteen bits of each shingle are enough where many in a row must agree.
-        needed = pairs.select("id").union(pairs.select("source_id")).distinct()
-        short = rows.join(needed, "id", "left_semi").withColumn("text_hash", F.xxhash64("text"))
-        short = short.mapInArrow(shorten, "id long, text_hash long, shingles binary")
         sources = short.select(F.col("id").alias("source_id"), F.col("shingles").alias("source_shingles"))
-        both = pairs.join(short, "id").join(sources, "source_id")
+        both = pairs.join(short, "id").join(copies, ["id", "text_hash"], "left_anti").join(sources, "source_id")
         return both.mapInArrow(
             compare, "id long, start int, words int, source_id long, source_start int, similarity double, text_hash long, key long"
         ).checkpoint()
 
-    once = passages_of(met(rows.mapInArrow(sign, "id long, content int, key long, at int, begin int, end int")))
-    found = once.where("key is null")
+    pairs = met(rows.mapInArrow(sign, "id long, content int, key long, spot long"))
+    needed = pairs.select("id").union(pairs.select("source_id")).distinct()
+    # Sixteen bits of each shingle are enough where many in a row must agree.
+    short = rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(shorten, "id long, text_hash long, words int, shingles binary")
+    short = short.join(needed, "id", "left_semi").checkpoint()
+    # Whole copies of an earlier partner need no comparison.
+    hashes = short.select(F.col("id").alias("source_id"), F.col("text_hash").alias("source_hash"))
+    same = pairs.select("id", "source_id").join(short.select("id", "text_hash", "words"), "id").join(hashes, "source_id").where("text_hash = source_hash")
+    copies = same.groupBy("id", "text_hash", "words").agg(F.min("source_id").alias("source_id")).checkpoint()
+
+    once = passages_of(pairs)
+    found = once.where("key is null").drop("key")
     done = found.select(F.col("id").alias("done_id"), F.col("start").alias("from"), (F.col("start") + F.col("words")).alias("to"))
     again = once.where("key is not null").join(done, F.expr("id = done_id and start >= from and start < to"), "left_anti").distinct()
     reach = LEAST_WORDS + SHIFT
-    windows = again.select("id", F.lit(0).alias("content"), "key", F.col("start").alias("at"), (F.col("start") - reach).alias("begin"), (F.col("start") + reach).alias("end"))
-    twice = passages_of(met(windows)).where("key is null")
+    spot = F.shiftleft(F.col("start").cast("long"), 28) + (reach << 14) + reach
+    twice = passages_of(met(again.select("id", F.lit(0).alias("content"), "key", spot.alias("spot")))).where("key is null").drop("key")
+    whole = copies.select("id", F.lit(0), "words", "source_id", F.lit(0), F.lit(1.0), "text_hash")
     one = F.min(F.struct("source_id", "source_start", "similarity")).alias("one")
-    return found.union(twice).groupBy("id", "start", "words", "text_hash").agg(one).select("id", "start", "words", "one.*", "text_hash")
+    return found.union(twice).union(whole).groupBy("id", "start", "words", "text_hash").agg(one).select("id", "start", "words", "one.*", "text_hash")
 
 
 def compared(own: np.ndarray, source: np.ndarray, spots: pa.StructArray, similarity: float) -> tuple[list[tuple], np.ndarray]:
@@ -292,9 +316,11 @@ def compared(own: np.ndarray, source: np.ndarray, spots: pa.StructArray, similar
     Each is its first shingle, its words, its first shingle in the source and the similarity. Also
     returns places just beyond phrases that both have, but that are part of no such passage.
     """
-    columns = {f.name: spots.field(f.name).to_numpy() for f in spots.type}
-    order = np.lexsort((columns["source_at"], columns["at"]))
-    columns = {name: values[order] for name, values in columns.items()}
+    one, other, tag = (spots.field(c).to_numpy() for c in ("spot", "source_spot", "tag"))
+    order = np.lexsort((other, one))
+    columns = {"tag": tag[order]}
+    columns["at"], columns["begin"], columns["end"] = unpacked(one[order])
+    columns["source_at"], columns["source_begin"], columns["source_end"] = unpacked(other[order])
     passages, beyond, covered = [], [np.zeros(0, np.int64)], -1
     for i, (at, source_at) in enumerate(zip(columns["at"].tolist(), columns["source_at"].tolist(), strict=True)):
         # Another row with the same key may have other words there.
