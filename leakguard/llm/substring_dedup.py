@@ -37,6 +37,8 @@ LEAST_WORDS = 50
 LEAST = LEAST_WORDS - SHINGLE + 1
 #: Hash functions, and how many of them must agree on a passage.
 FUNCTIONS, ENOUGH = 5, 2
+#: Document numbers that are sent to all tasks, at most; more are joined by a shuffle.
+MOST_SENT = 1_000_000
 #: A signature's low bits tell its function.
 TAGS = 8
 #: Shingles in the shortest phrase beyond which documents meet again, and how many to look at on each side.
@@ -118,7 +120,7 @@ def agreeing(spots: dict[str, np.ndarray], i: int) -> bool:
     for begin, end in (("begin", "end"), ("source_begin", "source_end")):
         overlap = np.minimum(spots[end], spots[end][i]) - np.maximum(spots[begin], spots[begin][i]) + 1
         wide &= overlap >= LEAST - SHIFT
-    return len(np.unique(spots["tag"][wide])) >= ENOUGH
+    return len(set(spots["tag"][wide].tolist())) >= ENOUGH
 
 
 def shared(own: np.ndarray, source: np.ndarray, shift: int, begin: int, end: int) -> np.ndarray:
@@ -170,19 +172,23 @@ def common_stretch(own: np.ndarray, source: np.ndarray, at: int, source_at: int,
     return begin + low, begin + high, *ends_at, alike
 
 
-def beyond_phrase(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> np.ndarray:
-    """Places of the shingles just before and after the phrase around ``at`` that both texts have; none if it is short."""
+def phrase(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> tuple[int, int]:
+    """The first shingle of the run around ``at`` that both texts have, and the one after its last; up to a passage to each side."""
 
     def run(a: np.ndarray, b: np.ndarray) -> int:
         size = min(len(a), len(b), LEAST_WORDS)
         same = a[:size] == b[:size]
         return size if same.all() else int(same.argmin())
 
-    first = at - run(own[:at][::-1], source[:source_at][::-1])
-    last = at + run(own[at:], source[source_at:])
+    begin, source_begin = max(0, at - LEAST_WORDS), max(0, source_at - LEAST_WORDS)
+    return at - run(own[begin:at][::-1], source[source_begin:source_at][::-1]), at + run(own[at:], source[source_at:])
+
+
+def beyond(first: int, last: int, size: int) -> np.ndarray:
+    """Places of the shingles just before and after a phrase; none if it is short."""
     if last - first < PHRASE:
         return np.zeros(0, np.int64)
-    return np.concatenate([np.arange(max(0, first - EDGE), first), np.arange(last, min(last + EDGE, len(own) - 1))])
+    return np.concatenate([np.arange(max(0, first - EDGE), first), np.arange(last, min(last + EDGE, size - 1))])
 
 
 def repeated_passages(docs: DataFrame, key: str, text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -268,7 +274,7 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
         group = Window.partitionBy("key")
         crowded = windows.withColumn("last", F.max("id").over(group)).withColumn("first", F.min(this).over(group)).where("last > first.id")
         alike = crowded.withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("key", "content")))
-        alike = alike.withColumn("typical", F.first(this).over(group.orderBy(F.desc("alike"), "id", "spot")))
+        alike = alike.withColumn("typical", F.first(F.when(F.col("alike") > 1, this)).over(group.orderBy(F.desc("alike"), "id", "spot")))
         partners = alike.select("key", this.alias("one"), F.explode(F.array_distinct(F.array("first", "typical"))).alias("other")).where("one.id != other.id")
         later, earlier = F.greatest("one", "other"), F.least("one", "other")
         tag = F.pmod("key", F.lit(TAGS)).cast("byte")
@@ -289,7 +295,9 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
         ).checkpoint()
 
     pairs = met(rows.mapInArrow(sign, "id long, content int, key long, spot long"))
-    needed = pairs.select("id").union(pairs.select("source_id")).distinct()
+    needed = pairs.select("id").union(pairs.select("source_id")).distinct().checkpoint()
+    if needed.count() <= MOST_SENT:
+        needed = F.broadcast(needed)
     # Sixteen bits of each shingle are enough where many in a row must agree.
     short = rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(shorten, "id long, text_hash long, words int, shingles binary")
     short = short.join(needed, "id", "left_semi").checkpoint()
@@ -321,18 +329,24 @@ def compared(own: np.ndarray, source: np.ndarray, spots: pa.StructArray, similar
     columns = {"tag": tag[order]}
     columns["at"], columns["begin"], columns["end"] = unpacked(one[order])
     columns["source_at"], columns["source_begin"], columns["source_end"] = unpacked(other[order])
-    passages, beyond, covered = [], [np.zeros(0, np.int64)], -1
+    passages, places, covered = [], [np.zeros(0, np.int64)], -1
+    looked_at: dict[int, int] = {}
     for i, (at, source_at) in enumerate(zip(columns["at"].tolist(), columns["source_at"].tolist(), strict=True)):
         # Another row with the same key may have other words there.
-        if at <= covered or at >= len(own) or source_at >= len(source) or own[at] != source[source_at] or not agreeing(columns, i):
+        if at <= covered or at >= len(own) or source_at >= len(source) or own[at] != source[source_at]:
+            continue
+        # All spots of a phrase lie in the same stretch.
+        if at < looked_at.get(source_at - at, 0) or not agreeing(columns, i):
             continue
         stretch = common_stretch(own, source, at, source_at, similarity)
         if stretch and max(stretch[1] - stretch[0], stretch[3] - stretch[2]) + SHINGLE >= LEAST_WORDS:
             first, covered, source_start, _, alike = stretch
             passages.append((first, covered - first + SHINGLE, source_start, alike))
         else:
-            beyond.append(beyond_phrase(own, source, at, source_at))
-    return passages, np.unique(np.concatenate(beyond))
+            first, last = phrase(own, source, at, source_at)
+            looked_at[source_at - at] = last
+            places.append(beyond(first, last, len(own)))
+    return passages, np.unique(np.concatenate(places))
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
