@@ -114,6 +114,16 @@ def unpacked(spots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, places - (spots >> 14 & MOST_REACH), places + (spots & MOST_REACH)
 
 
+def in_order(spots: pa.StructArray) -> dict[str, np.ndarray]:
+    """The spots where two documents met, by place: function, and place, begin and end in both."""
+    one, other, tag = (spots.field(c).to_numpy() for c in ("spot", "source_spot", "tag"))
+    order = np.lexsort((other, one))
+    columns = {"tag": tag[order]}
+    columns["at"], columns["begin"], columns["end"] = unpacked(one[order])
+    columns["source_at"], columns["source_begin"], columns["source_end"] = unpacked(other[order])
+    return columns
+
+
 def agreeing(spots: dict[str, np.ndarray], i: int) -> bool:
     """Do windows of enough functions overlap with those of spot ``i`` in both documents, wide enough for a passage?"""
     wide = True
@@ -239,6 +249,12 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
             columns = [batch["id"], batch["text_hash"], words, pa.array([s.tobytes() for s in short], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "words", "shingles"])
 
+    def overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of documents with at least one spot where windows of enough functions overlap."""
+        for batch in batches:
+            pairs = (in_order(spots.values) for spots in batch["spots"])
+            yield batch.filter(pa.array([any(agreeing(p, i) for i in range(len(p["at"]))) for p in pairs], pa.bool_()))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple] = []
@@ -283,7 +299,8 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
         return (
             pairs.groupBy(F.col("later.id").alias("id"), F.col("earlier.id").alias("source_id"))
             .agg(F.collect_set(spot).alias("spots"))
-            .where(F.size("spots") >= ENOUGH)
+            .where(F.size(F.array_distinct("spots.tag")) >= ENOUGH)
+            .mapInArrow(overlapping, "id long, source_id long, spots array<struct<spot: long, source_spot: long, tag: byte>>")
             .checkpoint()
         )
 
@@ -324,11 +341,7 @@ def compared(own: np.ndarray, source: np.ndarray, spots: pa.StructArray, similar
     Each is its first shingle, its words, its first shingle in the source and the similarity. Also
     returns places just beyond phrases that both have, but that are part of no such passage.
     """
-    one, other, tag = (spots.field(c).to_numpy() for c in ("spot", "source_spot", "tag"))
-    order = np.lexsort((other, one))
-    columns = {"tag": tag[order]}
-    columns["at"], columns["begin"], columns["end"] = unpacked(one[order])
-    columns["source_at"], columns["source_begin"], columns["source_end"] = unpacked(other[order])
+    columns = in_order(spots)
     passages, places, covered = [], [np.zeros(0, np.int64)], -1
     looked_at: dict[int, int] = {}
     for i, (at, source_at) in enumerate(zip(columns["at"].tolist(), columns["source_at"].tolist(), strict=True)):
