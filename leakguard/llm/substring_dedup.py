@@ -315,6 +315,8 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
     needed = pairs.select("id").union(pairs.select("source_id")).distinct().checkpoint()
     if needed.count() <= MOST_SENT:
         needed = F.broadcast(needed)
+    # The index is done with. Spark deletes shuffle files once the driver's JVM has dropped what refers to them.
+    docs.sparkSession.sparkContext._jvm.System.gc()
     # Sixteen bits of each shingle are enough where many in a row must agree.
     short = rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(shorten, "id long, text_hash long, words int, shingles binary")
     short = short.join(needed, "id", "left_semi").checkpoint()
