@@ -126,11 +126,24 @@ def in_order(spots: pa.StructArray) -> dict[str, np.ndarray]:
 
 def agreeing(spots: dict[str, np.ndarray], i: int) -> bool:
     """Do windows of enough functions overlap with those of spot ``i`` in both documents, wide enough for a passage?"""
+    at = spots["at"]
+    near = slice(*np.searchsorted(at, (at[i] - 2 * LEAST_WORDS, at[i] + 2 * LEAST_WORDS)))
     wide = True
     for begin, end in (("begin", "end"), ("source_begin", "source_end")):
-        overlap = np.minimum(spots[end], spots[end][i]) - np.maximum(spots[begin], spots[begin][i]) + 1
+        overlap = np.minimum(spots[end][near], spots[end][i]) - np.maximum(spots[begin][near], spots[begin][i]) + 1
         wide &= overlap >= LEAST - SHIFT
-    return len(set(spots["tag"][wide].tolist())) >= ENOUGH
+    return len(set(spots["tag"][near][wide].tolist())) >= ENOUGH
+
+
+def joined(spots: pa.StructArray) -> list[tuple[int, int]]:
+    """Places in both documents where windows of enough functions overlap: two or more for a passage at each shift."""
+    columns = in_order(spots)
+    kept, last = [], {}
+    for i, (at, source_at) in enumerate(zip(columns["at"].tolist(), columns["source_at"].tolist(), strict=True)):
+        if at - last.get(source_at - at, -LEAST) >= LEAST // 4 and agreeing(columns, i):
+            last[source_at - at] = at
+            kept.append((at, source_at))
+    return kept
 
 
 def shared(own: np.ndarray, source: np.ndarray, shift: int, begin: int, end: int) -> np.ndarray:
@@ -250,10 +263,13 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
             yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "words", "shingles"])
 
     def overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of documents with at least one spot where windows of enough functions overlap."""
+        """Pairs of documents whose windows overlap somewhere, and the places."""
         for batch in batches:
-            pairs = (in_order(spots.values) for spots in batch["spots"])
-            yield batch.filter(pa.array([any(agreeing(p, i) for i in range(len(p["at"]))) for p in pairs], pa.bool_()))
+            places = [joined(spots.values) for spots in batch["spots"]]
+            some = pa.array([bool(p) for p in places], pa.bool_())
+            lists = [pa.array([[p[side] for p in own] for own in places if own], pa.list_(pa.int32())) for side in (0, 1)]
+            ids = batch.select(["id", "source_id"]).filter(some)
+            yield pa.RecordBatch.from_arrays([*ids.columns, *lists], ["id", "source_id", "at", "source_at"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,7 +278,7 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
             for at in range(batch.num_rows):
                 own_id, source_id, text_hash, *stored = (batch[c][at].as_py() for c in ("id", "source_id", "text_hash", "shingles", "source_shingles"))
                 own, source = (np.frombuffer(x, "<u2") for x in stored)
-                passages, places = compared(own, source, batch["spots"][at].values, similarity)
+                passages, places = compared(own, source, batch["at"][at].as_py(), batch["source_at"][at].as_py(), similarity)
                 found += [(own_id, *p, source_id, text_hash) for p in passages]
                 # Both texts need the same first partner to meet again, so chance meetings are rare.
                 pair = own[places].astype(np.uint64) << np.uint64(16) | own[places + 1]
@@ -300,7 +316,7 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
             pairs.groupBy(F.col("later.id").alias("id"), F.col("earlier.id").alias("source_id"))
             .agg(F.collect_set(spot).alias("spots"))
             .where(F.size(F.array_distinct("spots.tag")) >= ENOUGH)
-            .mapInArrow(overlapping, "id long, source_id long, spots array<struct<spot: long, source_spot: long, tag: byte>>")
+            .mapInArrow(overlapping, "id long, source_id long, at array<int>, source_at array<int>")
             .checkpoint()
         )
 
@@ -315,8 +331,6 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
     needed = pairs.select("id").union(pairs.select("source_id")).distinct().checkpoint()
     if needed.count() <= MOST_SENT:
         needed = F.broadcast(needed)
-    # The index is done with. Spark deletes shuffle files once the driver's JVM has dropped what refers to them.
-    docs.sparkSession.sparkContext._jvm.System.gc()
     # Sixteen bits of each shingle are enough where many in a row must agree.
     short = rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(shorten, "id long, text_hash long, words int, shingles binary")
     short = short.join(needed, "id", "left_semi").checkpoint()
@@ -337,21 +351,20 @@ def _passages(docs: DataFrame, key: str, text: str, similarity: float = 0.8) ->
     return found.union(twice).union(whole).groupBy("id", "start", "words", "text_hash").agg(one).select("id", "start", "words", "one.*", "text_hash")
 
 
-def compared(own: np.ndarray, source: np.ndarray, spots: pa.StructArray, similarity: float) -> tuple[list[tuple], np.ndarray]:
+def compared(own: np.ndarray, source: np.ndarray, spots: list[int], source_spots: list[int], similarity: float) -> tuple[list[tuple], np.ndarray]:
     """The passages that a document shares with a source around the spots where they met.
 
     Each is its first shingle, its words, its first shingle in the source and the similarity. Also
     returns places just beyond phrases that both have, but that are part of no such passage.
     """
-    columns = in_order(spots)
     passages, places, covered = [], [np.zeros(0, np.int64)], -1
     looked_at: dict[int, int] = {}
-    for i, (at, source_at) in enumerate(zip(columns["at"].tolist(), columns["source_at"].tolist(), strict=True)):
+    for at, source_at in zip(spots, source_spots, strict=True):
         # Another row with the same key may have other words there.
         if at <= covered or at >= len(own) or source_at >= len(source) or own[at] != source[source_at]:
             continue
         # All spots of a phrase lie in the same stretch.
-        if at < looked_at.get(source_at - at, 0) or not agreeing(columns, i):
+        if at < looked_at.get(source_at - at, 0):
             continue
         stretch = common_stretch(own, source, at, source_at, similarity)
         if stretch and max(stretch[1] - stretch[0], stretch[3] - stretch[2]) + SHINGLE >= LEAST_WORDS:
