@@ -313,11 +313,11 @@ def archive_captures(captures: DataFrame) -> DataFrame:
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page and list what the archives hold of it.
 
-    Pages have no capture time; their ids, which grow as pages are fetched, stand in for seconds.
+    Pages have no capture time, so all get the same one, and captures of a URL follow by their ids.
     """
     pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
     captures = pages.select(
-        F.col("page_id").alias("capture_id"), "url", F.timestamp_seconds("page_id").alias("captured_at"), F.col("html").cast("binary").alias("payload")
+        F.col("page_id").alias("capture_id"), "url", F.lit(None).cast("timestamp").alias("captured_at"), F.col("html").cast("binary").alias("payload")
     )
     return archive_captures(captures).select(
         F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"

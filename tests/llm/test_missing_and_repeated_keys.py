@@ -50,3 +50,12 @@ def test_vectors_without_a_key_take_no_part(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest.nearest_rows(table, F.lit(True), "vec_id", "embedding").collect()
     assert sorted(tuple(r) for r in found) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
+
+
+def test_pages_with_any_whole_number_as_id_are_archived(spark, tmp_path):
+    ids = [2**62, 10**12, -(10**12), 0, 5]
+    pages = spark.createDataFrame([(i, "http://a.example/", "x" * 1000 if i else None) for i in ids], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.page_archive(spark, str(tmp_path)).collect()]
+    revisits = [(i, 1000, "revisit", 2**62) for i in (-(10**12), 5, 10**12)]
+    assert found == [revisits[0], (0, 0, "response", None), *revisits[1:], (2**62, 1000, "response", None)]
