@@ -27,7 +27,7 @@ from leakguard.operators import (
     reports,
     silver,
 )
-from leakguard.plans import audit, history
+from leakguard.plans import appended_orders, audit, customer_counts, history
 from leakguard.session import work_dir
 from leakguard.sources import catalog, files, order_files, store
 from leakguard.sources import tables as src
@@ -292,6 +292,14 @@ def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -
     return estimates.approx_distinct_customers_by_country(src.orders(spark, tables_dir))
 
 
+def approx_customers_by_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated customers per channel for every range of months, from stored sketches of each day."""
+    path = _stored_for(spark, tables_dir, "customer_counts", "shop_orders")
+    if not store.exists(spark, path):
+        customer_counts.add_orders(spark, path, src.orders(spark, tables_dir))
+    return customer_counts.customers_by_month_range(store.read(spark, path))
+
+
 def approx_order_leakage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.approx_order_leakage_quantiles(silver_orders(spark, tables_dir))
 
@@ -406,6 +414,14 @@ def delivery_leakage_corrections(spark: SparkSession, tables_dir: str) -> DataFr
     return corrections.delivery_leakage_corrections(src.orders(spark, tables_dir), good)
 
 
+def appended_order_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append delivered orders with new keys to the stored orders; list those whose key was there before."""
+    path = _stored_for(spark, tables_dir, "appended_orders", "shop_orders")
+    if not appended_orders.exists(spark, path):
+        appended_orders.create(src.orders(spark, tables_dir), path)
+    return appended_orders.append_new(spark, path, order_files.good_order_rows(_parsed_deliveries(spark, tables_dir)))
+
+
 def clean_bronze_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the rows of the raw tables that are fit for the audit, and the others apart; rows per outcome."""
     tables = {name: src.read_table(spark, tables_dir, name) for name in ("customers", "products", "shop_orders", "order_items")}

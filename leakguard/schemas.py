@@ -1,4 +1,4 @@
-"""Declared schemas of the five input tables, their keys and text length limits."""
+"""Declared schemas of the input tables, their keys and text length limits."""
 
 from __future__ import annotations
 
@@ -57,6 +57,8 @@ ORDER_ITEMS = StructType([
     StructField("line_total_usd", MONEY),
 ])
 
+LINE_FEED = StructType([*ORDER_ITEMS.fields, StructField("posted_at", TimestampNTZType())])
+
 ORDER_FILES = StructType([
     StructField("file_name", StringType()),
     StructField("line_no", IntegerType()),
@@ -81,6 +83,7 @@ SCHEMAS = {
     "order_items": ORDER_ITEMS,
     "order_files": ORDER_FILES,
     "new_accounts": CUSTOMERS,
+    "line_feed": LINE_FEED,
 }
 
 

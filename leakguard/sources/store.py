@@ -2,10 +2,12 @@
 
 A stored table is split by a hash bucket of its key. A merge reads only the buckets its
 changes fall into, writes them anew into a folder of its own, and then switches to a new
-manifest: a small file that names the folder of each bucket. Readers follow the newest
+manifest: a small file that names the folders of each bucket. Readers follow the newest
 manifest, so a merge takes effect at once or, if it stops before, not at all. The manifest
 also holds the number of buckets, so a table keeps the one it was made with.
 
+Rows can also be appended: they go into a folder of their own beside those of their buckets.
+
 Earlier bucket folders and manifests stay, and any earlier version can be read. One job may
 write to a table at a time; a second one fails when it tries to switch.
 """
@@ -36,7 +38,7 @@ class Manifest:
     key: str
     buckets: int
     schema: dict
-    folders: dict[int, str]
+    folders: dict[int, list[str]]
     notes: dict[str, str] = field(default_factory=dict)
 
 
@@ -52,19 +54,20 @@ def manifest(spark: SparkSession, path: str, version: int | None = None) -> Mani
             return None
         version = max(versions)
     found = json.loads(files.read_text(spark, f"{path}/manifest-{version:09d}.json"))
-    return Manifest(**found | {"folders": {int(b): f for b, f in found["folders"].items()}})
+    folders = {int(b): [f] if isinstance(f, str) else f for b, f in found["folders"].items()}  # once, a bucket had one folder
+    return Manifest(**found | {"folders": folders})
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     return manifest(spark, path) is not None
 
 
-def _write(df: DataFrame, path: str, key: str, buckets: int) -> dict[int, str]:
+def _write(df: DataFrame, path: str, key: str, buckets: int) -> dict[int, list[str]]:
     """Write rows into a new folder; returns it for each bucket that has rows."""
     folder = f"data/{uuid.uuid4().hex}"
     df.withColumn(BUCKET, bucket_of(F.col(key), buckets)).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
     written = files.names(df.sparkSession, f"{path}/{folder}")
-    return {int(n.removeprefix(f"{BUCKET}=")): folder for n in written if n.startswith(f"{BUCKET}=")}
+    return {int(n.removeprefix(f"{BUCKET}=")): [folder] for n in written if n.startswith(f"{BUCKET}=")}
 
 
 def _switch(spark: SparkSession, path: str, to: Manifest) -> None:
@@ -87,7 +90,7 @@ def read(
     if at is None:
         raise FileNotFoundError(f"there is no stored table at {path}")
     schema = StructType.fromJson(at.schema)
-    folders = [f"{path}/{f}/{BUCKET}={b}" for b, f in sorted(at.folders.items()) if numbers is None or b in numbers]
+    folders = [f"{path}/{f}/{BUCKET}={b}" for b, found in sorted(at.folders.items()) if numbers is None or b in numbers for f in found]
     rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
     return rows.select(*(columns or schema.names))
 
@@ -108,3 +111,18 @@ def replace_buckets(rebuilt: DataFrame, path: str, numbers: list[int], notes: di
     if numbers:
         folders |= _write(rebuilt.select(*schema.names), path, before.key, before.buckets)
     _switch(spark, path, Manifest(before.version + 1, before.key, before.buckets, before.schema, folders, before.notes | (notes or {})))
+
+
+def append(df: DataFrame, path: str, to_version: int | None = None, notes: dict[str, str] | None = None) -> int:
+    """Add rows without reading or rewriting any; returns the new version.
+
+    ``to_version``: the version that the rows are added to, if not the newest. Rows of later
+    versions are then left out of the new one, as when a job that stopped halfway runs again.
+    """
+    spark = df.sparkSession
+    newest, before = manifest(spark, path), manifest(spark, path, to_version)
+    folders = dict(before.folders)
+    for bucket, added in _write(df.select(*StructType.fromJson(before.schema).names), path, before.key, before.buckets).items():
+        folders[bucket] = folders.get(bucket, []) + added
+    _switch(spark, path, Manifest(newest.version + 1, before.key, before.buckets, before.schema, folders, before.notes | (notes or {})))
+    return newest.version + 1

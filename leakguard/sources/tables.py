@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leakguard import schemas
 
-TABLE_NAMES = ("customers", "products", "shop_orders", "order_items", "order_files", "new_accounts")
+TABLE_NAMES = ("customers", "products", "shop_orders", "order_items", "order_files", "new_accounts", "line_feed")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,3 +45,7 @@ def order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "new_accounts")
+
+
+def line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "line_feed")

@@ -20,7 +20,7 @@ from leakguard import schemas
 from leakguard.functions.money import r2
 from leakguard.operators import merge
 from leakguard.operators.silver import silver_orders
-from leakguard.sources import order_files, store
+from leakguard.sources import files, order_files, store
 
 
 def _read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
@@ -47,11 +47,14 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key_cols:
         updates.unpersist()
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(writer, checkpoint: str) -> str:
+    """Consume the available input; returns the watermark reached, or the start of 1970 if there is none to tell."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    times = query.lastProgress["eventTime"] if query.lastProgress else {}
+    return times.get("watermark", "1970-01-01T00:00:00")[:19]
 
 
 def stream_leakage_by_source_hourly(
@@ -145,3 +148,46 @@ def stream_order_files(
     deliveries = _read_stream(spark, source, "order_files", files_per_batch)
     _run(deliveries.writeStream.foreachBatch(apply), checkpoint)
     return store.read(spark, orders_store, merge.FIELDS)
+
+
+#: An order line's order: placed within the 7 days before or the 24 hours after the line was posted.
+ITS_ORDER = "order_id = placed_id AND order_time BETWEEN posted_at - INTERVAL 7 DAYS AND posted_at + INTERVAL 24 HOURS"
+
+
+def _placed(orders: DataFrame) -> DataFrame:
+    return orders.where("order_id IS NOT NULL").select(F.col("order_id").alias("placed_id"), "order_time")
+
+
+def stream_lines_without_order(
+    spark: SparkSession, lines: str, orders: str, results: str, checkpoint: str, files_per_batch: int = 1, late_by: str = "1 hour"
+) -> DataFrame:
+    """Order lines whose order was not placed within the 7 days before or the 24 hours after them.
+
+    A line waits in the stream's state until its 24 hours have passed, and is then stored under
+    ``results``. Rows of either feed may come ``late_by`` behind rows of earlier batches at most. The
+    result also holds the lines still waiting when the input ends; these are not stored, as their order
+    may yet come. They are found by comparing the last days of both feeds.
+    """
+    columns = schemas.columns("line_feed")
+    # Watermarks need instants. Times without a zone may shift by an hour or two as they turn into them,
+    # so instants bound the state with hours to spare, and the times themselves decide.
+    posted = _read_stream(spark, lines, "line_feed", files_per_batch).withColumn("line_at", F.col("posted_at").cast("timestamp"))
+    placed = _placed(_read_stream(spark, orders, "shop_orders", files_per_batch)).withColumn("order_at", F.col("order_time").cast("timestamp"))
+    in_state = "order_at >= line_at - INTERVAL 171 HOURS AND order_at <= line_at + INTERVAL 27 HOURS"
+    missing = posted.withWatermark("line_at", late_by).join(
+        placed.withWatermark("order_at", late_by), F.expr(f"{ITS_ORDER} AND {in_state}"), "left_outer"
+    ).where("placed_id IS NULL").select(*columns)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
+
+    reached = F.lit(_run(missing.writeStream.foreachBatch(store_batch), checkpoint)).cast("timestamp_ntz")
+    line_schema = schemas.SCHEMAS["line_feed"]
+    stored = files.names(spark, results)
+    reported = spark.read.schema(line_schema).parquet(*(f"{results}/{n}" for n in stored)) if stored else spark.createDataFrame([], line_schema)
+    # Lines posted three days before the time that both feeds have passed are settled.
+    recent = F.col("posted_at") >= reached - F.expr("INTERVAL 3 DAYS")
+    last_orders = _placed(spark.read.schema(schemas.SCHEMAS["shop_orders"]).parquet(orders).where(F.col("order_time") >= reached - F.expr("INTERVAL 10 DAYS")))
+    last_lines = spark.read.schema(line_schema).parquet(lines).where(recent)
+    waiting = last_lines.join(last_orders, F.expr(ITS_ORDER), "left_anti").exceptAll(reported.where(recent))
+    return reported.unionByName(waiting)
