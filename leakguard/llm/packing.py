@@ -203,7 +203,7 @@ def pack_sequences(
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document went, with a checksum of its token ids."""
+    """Each piece of each document: where it lies, its token ids (little-endian 32-bit) and their checksum."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_sequences(docs, ["doc_id"], os.path.join(folder, "word_bpe_49k.json")).select(
         "doc_id",
@@ -213,9 +213,10 @@ def packed_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str |
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packed_documents(spark, spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"))
+    """All documents packed into sequences of 2048 tokens: where each piece went, with a checksum of its ids."""
+    return packed_documents(spark, spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")).drop("ids")
