@@ -9,6 +9,7 @@ footer and the like). The tree learns from the small table of labelled blocks be
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -27,13 +28,22 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 #: Elements, and words in class, id and role, of regions that are not the main text.
-ASIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
+ASIDE_TAGS = frozenset("nav footer aside dialog menu".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that go with those above in names of asides ("related-posts"); any other word makes a name a topic or a layout
+#: ("related-work", "has-sidebar").
+PLAIN_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons center column container content count entry float footer form global group "
+    "header icons info inline inner item items label large left link links list main media message meta news outer page panel post posts "
+    "primary right row secondary section site slot small sticky stories text title top unit us wrap wrapper zone".split()
+)
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Elements whose id, within an article, is a place to link to and names a topic.
+ANCHORS = frozenset("section p h1 h2 h3 h4 h5 h6 li dt dd figure table".split())
 #: Elements whose start ends an open paragraph, and those that keep a paragraph around them open.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -148,8 +158,19 @@ def default_tree() -> Node:
     return learn_tree(table[:, :-1], table[:, -1])
 
 
-#: Region, unseen, linked, and whether the region is an aside only by a name, so that an article in it is main text.
-OUTSIDE = (NEITHER, False, False, False)
+#: Region, unseen, linked, whether an article in this aside is main text all the same, and the place of the open paragraph.
+OUTSIDE = (NEITHER, False, False, False, -1)
+
+
+def names_aside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether a class, id or role is made of words for asides."""
+    for attribute, value in attrs:
+        if attribute in ("class", "role") or (attribute == "id" and not (in_article and tag in ANCHORS)):
+            for name in (value or "").lower().split():
+                words = {w for w in re.split(r"[^a-z]+", name) if w}
+                if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS:
+                    return True
+    return False
 
 
 class Blocks(HTMLParser):
@@ -158,7 +179,8 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, region, unseen, linked, wrapper
+        self.open: list[tuple[str, int, bool, bool, bool, int]] = []  # the tag and its state
+        self.open_tags: Counter[str] = Counter()
         self.state = OUTSIDE
         self.text: list[str] = []
         self.linked = 0
@@ -179,29 +201,30 @@ class Blocks(HTMLParser):
             self.end_paragraph()
         if tag in VOID:
             return
-        region, unseen, linked, wrapper = self.state
+        region, unseen, linked, wrapper, paragraph = self.state
         if region != ASIDE or wrapper:
             named = {w for name, value in attrs if name in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())}
             # Names tell topics and layouts of articles and whole pages, not that these are asides.
-            marked = bool(named & ASIDE_WORDS) and tag not in ("html", "body") and tag not in ARTICLE_TAGS
-            if tag in ASIDE_TAGS or (tag == "header" and region != ARTICLE):
+            marked = tag not in ("html", "body") and tag not in ARTICLE_TAGS and names_aside(tag, attrs, region == ARTICLE)
+            if tag == "form":  # some sites put one around the whole page
+                region, wrapper = ASIDE, region != ARTICLE
+            elif tag in ASIDE_TAGS or (tag == "header" and region != ARTICLE):
                 region, wrapper = ASIDE, False
             elif marked:
                 region, wrapper = ASIDE, region != ARTICLE
             elif tag in ARTICLE_TAGS or "main" in named or "article" in named:
                 region, wrapper = ARTICLE, False
-        self.state = (region, unseen or tag in UNSEEN, linked or tag == "a", wrapper)
+        paragraph = len(self.open) if tag == "p" else -1 if tag in KEEPS_PARAGRAPH else paragraph
+        self.state = (region, unseen or tag in UNSEEN, linked or tag == "a", wrapper, paragraph)
         self.open.append((tag, *self.state))
+        self.open_tags[tag] += 1
 
     def end_paragraph(self) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in KEEPS_PARAGRAPH:
-                return
-            if self.open[at][0] == "p":
-                self.close_from(at)
-                return
+        if self.state[-1] >= 0:
+            self.close_from(self.state[-1])
 
     def close_from(self, at: int) -> None:
+        self.open_tags.subtract(tag for tag, *_ in self.open[at:])
         del self.open[at:]
         self.state = self.open[-1][1:] if self.open else OUTSIDE
 
@@ -212,9 +235,8 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None:
-            self.close_from(at)
+        if self.open_tags[tag]:
+            self.close_from(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.state[1]:
