@@ -58,3 +58,8 @@ def assert_matches(df, sql: str, tables_dir: str, ordered: bool = False):
             missing = [r for r in e if r not in a][:5]
             extra = [r for r in a if r not in e][:5]
             raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
+
+
+def plan(df) -> str:
+    """How Spark means to run a query, before it has seen any size."""
+    return df._jdf.queryExecution().executedPlan().toString()
