@@ -36,10 +36,9 @@ def delivery_leakage_corrections(orders: DataFrame, good_rows: DataFrame) -> Dat
     versions = order_versions(good_rows, "received_at", "file_name").select(
         "*", F.row_number().over(arrival).alias("_nth"), F.lag("leak").over(arrival).alias("_previous")
     )
-    delivered = versions.where("_nth = 1").select("order_id")
-    stored = join_few(orders.select("order_id", discount_diff().alias("_stored")), delivered, ["order_id"])
-    stored = stored.groupBy("order_id").agg(F.sum("_stored").alias("_stored"), F.lit(True).alias("_known"))
-    compared = versions.join(stored, "order_id", "left")
+    # Summed first, an order with very many rows takes no more room than others. No side is small enough to broadcast.
+    stored = orders.groupBy("order_id").agg(F.sum(discount_diff()).alias("_stored"), F.lit(True).alias("_known"))
+    compared = versions.join(stored.hint("merge"), "order_id", "left")
     corrected = F.coalesce("_known", F.lit(False)) | (F.col("_nth") > 1)
     before = F.when(F.col("_nth") > 1, F.col("_previous")).otherwise(F.col("_stored"))
 

@@ -17,6 +17,7 @@ from leakguard.plans import history
 from leakguard.session import fresh_dir
 from leakguard.sources import order_files, store
 from leakguard.sources import tables as src
+from tests.compare import plan
 
 
 def made_up(spark, seed):
@@ -127,3 +128,8 @@ def test_history_after_a_stop_between_orders_and_tiers(spark, monkeypatch):
         with pytest.raises(KeyboardInterrupt):
             refresh(good)
     assert sorted(map(tuple, refresh(good).collect()), key=str) == runs_one_by_one(spark, orders, good, customers)
+
+
+def test_no_table_of_orders_is_broadcast(spark, tables):
+    orders, good, _ = tables
+    assert "BroadcastExchange" not in plan(corrections.delivery_leakage_corrections(orders, good))
