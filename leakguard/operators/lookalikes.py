@@ -4,6 +4,7 @@ Two texts that are one typing error apart become equal when the right character
 each. So every text is filed under itself and all texts with one character less, and only texts
 filed together are compared. Addresses come first, each once, since few are alike. Names are then
 filed under each address, so an address that very many accounts share needs no comparison of all.
+Spark does not foresee how many rows the filing makes, so joins of filed texts always shuffle both sides.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def likely_duplicate_customers(accounts: DataFrame) -> DataFrame:
     emails = people.groupBy("email").agg(F.count(F.lit(1)).alias("rows"))
     filed = emails.select("email", F.explode(filed_under(F.col("email"))).alias("file"))
     others = filed.select(F.col("email").alias("other_email"), "file")
-    near = filed.join(others, "file").where("email < other_email").select("email", "other_email").distinct()
+    near = filed.join(others.hint("merge"), "file").where("email < other_email").select("email", "other_email").distinct()
     near = near.withColumn("email_errors", typing_errors(F.col("email"), F.col("other_email"))).where("email_errors is not null")
     same = emails.where("rows > 1").select("email", F.col("email").alias("other_email"), F.lit(0).alias("email_errors"))
     pairs_of_emails = near.union(same)
@@ -59,7 +60,7 @@ def likely_duplicate_customers(accounts: DataFrame) -> DataFrame:
     once = (F.col("customer_id") < F.col("other_id")) | ((F.col("customer_id") > F.col("other_id")) & (F.col("email") != F.col("other_email")))
     errors = F.col("email_errors") + typing_errors(F.col("name"), F.col("other_name"))
     return (
-        named.join(other, ["other_email", "file"])
+        named.join(other.hint("merge"), ["other_email", "file"])
         .where(once)
         .select(F.least("customer_id", "other_id").alias("customer_id"), F.greatest("customer_id", "other_id").alias("other_customer_id"), errors.alias("errors"))
         .where("errors is not null")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leakguard.operators.lookalikes import likely_duplicate_customers, typing_errors
 from leakguard.sources import tables as src
+from tests.compare import plan
 
 
 def near_texts(text):
@@ -66,3 +68,8 @@ def test_given_tables(spark, folder, request):
     accounts = src.customers(spark, path).unionByName(src.new_accounts(spark, path)).select("customer_id", "name", "email")
     found = sorted(map(tuple, likely_duplicate_customers(accounts).collect()))
     assert found and found == plain_pairs([tuple(r) for r in accounts.distinct().collect()])
+
+
+def test_filed_texts_are_not_broadcast(spark, small_dir):
+    how = plan(likely_duplicate_customers(src.customers(spark, small_dir)))
+    assert re.search(r"SortMergeJoin \[file#", how) and not re.search(r"BroadcastHashJoin \[.*file#", how)
