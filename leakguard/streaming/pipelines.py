@@ -23,12 +23,13 @@ from leakguard.operators.silver import silver_orders
 from leakguard.sources import files, order_files, store
 
 
-def _read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+#: How many bytes of what waits in a landing folder are read at once, where no number of files is given.
+BATCH_BYTES = 64_000_000
+
+
+def _read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None) -> DataFrame:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(schemas.SCHEMAS[table]).options(**limit).parquet(source)
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key_cols: list[str], bucket_key: str) -> None:
@@ -104,9 +105,12 @@ def stream_running_customer_leakage(
 
 
 def stream_delivery_quality(
-    spark: SparkSession, source: str, results: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, results: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Per delivery, data rows, rows that parse cleanly and rows quarantined, as files land."""
+    """Per delivery, data rows, rows that parse cleanly and rows quarantined, as files land.
+
+    Small deliveries that wait together are counted together.
+    """
     lines = order_files.classify_lines(_read_stream(spark, source, "order_files", files_per_batch))
     per_delivery = lines.groupBy("file_name", "received_at").agg(
         F.sum(F.col("is_data").cast("long")).alias("data_rows"),
