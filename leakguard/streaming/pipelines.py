@@ -131,13 +131,15 @@ def stream_delivery_quality(
 
 
 def stream_order_files(
-    spark: SparkSession, source: str, orders_store: str, quarantine: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, orders_store: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse deliveries as they land, quarantine bad lines and merge good rows into the stored orders.
 
     The stored table at ``orders_store`` must exist (see ``merge.as_stored``). The
     merge keeps each order's delivery origin, so deliveries arriving late, out of
-    order or twice give the same table as one batch merge of everything.
+    order or twice give the same table as one batch merge of everything. A delivery that lands alone
+    is merged at once; those that already wait together are merged together, since each merge
+    rewrites parts of the table.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:

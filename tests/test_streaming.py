@@ -73,3 +73,17 @@ def test_order_files_stream_equals_batch_merge(spark, odd_dir, tmp_path):
     assert quality.agg(F.sum("bad_rows")).first()[0] == total_bad
     assert quality.agg(F.sum("data_rows")).first()[0] == parsed.count()
     assert quality.count() == len(keys)
+
+
+def test_waiting_deliveries_do_not_need_a_batch_each(spark, odd_dir, tmp_path):
+    files = src.order_files(spark, odd_dir)
+    _land(files, f"{tmp_path}/files", 6)
+    store.write_all(merge.as_stored(src.orders(spark, odd_dir)), f"{tmp_path}/orders", "order_id")
+    landing = f"{tmp_path}/files/*/*.parquet"
+    merged = pipelines.stream_order_files(spark, landing, f"{tmp_path}/orders", f"{tmp_path}/bad", f"{tmp_path}/orders-progress")
+    quality = pipelines.stream_delivery_quality(spark, landing, f"{tmp_path}/quality", f"{tmp_path}/quality-progress")
+    parsed = order_files.parse_order_lines(files)
+    assert normalize(merged.collect()) == normalize(merge.upsert_orders(src.orders(spark, odd_dir), order_files.good_order_rows(parsed)).collect())
+    assert quality.agg(F.sum("data_rows"), F.sum("bad_rows")).first() == (parsed.count(), parsed.where("reason is not null").count())
+    for name in ("orders", "quality"):
+        assert len([p for p in (tmp_path / f"{name}-progress" / "commits").iterdir() if p.name.isdigit()]) == 1
