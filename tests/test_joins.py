@@ -11,7 +11,7 @@ from tests.compare import normalize, plan
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_repeated_rows_are_not_broadcast(spark, how):
     rows = spark.createDataFrame([(1, n) for n in range(50)] + [(None, 7), (2, 8), (4, 9)], "k long, n long")
-    few = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "k long, word string")
+    few = spark.sql("SELECT * FROM VALUES (1L, 'a'), (2L, 'b'), (3L, 'c'), (NULL, 'd') AS few(k, word)")  # Spark knows that it is small
     joined = join_few(rows, few, ["k"], how=how)
     words = {1: "a", 2: "b", None: "d"}
     wanted = [(r["k"], r["n"], words.get(r["k"])) for r in rows.collect() if how == "left" or r["k"] in words]
