@@ -13,7 +13,12 @@ customer); for large customer counts use the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import json
+from dataclasses import asdict, dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard import schemas
@@ -48,14 +53,11 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key_cols:
         updates.unpersist()
 
 
-def _run(writer, checkpoint: str) -> str:
-    """Consume the available input; returns the watermark reached, or the start of 1970 if there is none to tell."""
+def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    times = query.lastProgress["eventTime"] if query.lastProgress else {}
-    return times.get("watermark", "1970-01-01T00:00:00")[:19]
 
 
 def stream_leakage_by_source_hourly(
@@ -157,11 +159,76 @@ def stream_order_files(
 
 
 #: An order line's order: placed within the 7 days before or the 24 hours after the line was posted.
+DAYS_BEFORE, DAYS_AFTER = dt.timedelta(days=7), dt.timedelta(days=1)
 ITS_ORDER = "order_id = placed_id AND order_time BETWEEN posted_at - INTERVAL 7 DAYS AND posted_at + INTERVAL 24 HOURS"
 
 
-def _placed(orders: DataFrame) -> DataFrame:
-    return orders.where("order_id IS NOT NULL").select(F.col("order_id").alias("placed_id"), "order_time")
+@dataclass(frozen=True)
+class _Landed:
+    """Files of a feed that were read together, with the first and last time in them."""
+
+    table: str
+    paths: list[str]
+    first: dt.datetime
+    last: dt.datetime
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """All lines posted before ``settled`` are reported or have their order; ``landed`` are the files still needed."""
+
+    settled: dt.datetime | None = None
+    landed: tuple[_Landed, ...] = ()
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=dt.datetime.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> _Progress:
+        at = dt.datetime.fromisoformat
+        note = json.loads(text)
+        landed = tuple(_Landed(f["table"], f["paths"], at(f["first"]), at(f["last"])) for f in note["landed"])
+        return cls(note["settled"] and at(note["settled"]), landed)
+
+    def after(self, new: list[_Landed], late: dt.timedelta) -> _Progress:
+        """Progress once ``new`` files have landed, if later rows come ``late`` behind earlier ones at most."""
+        landed = [*self.landed, *new]
+        lines = [f for f in landed if f.table == "line_feed"]
+        orders = [f for f in landed if f.table == "shop_orders"]
+        settled = self.settled
+        if settled is None and lines:
+            settled = min(f.first for f in lines) - late
+        if lines and orders:
+            settled = max(settled, min(max(f.last for f in lines), max(f.last for f in orders) - DAYS_AFTER) - late)
+        return _Progress(settled, tuple(landed))
+
+    def needed(self) -> _Progress:
+        """The same without files that no unsettled line can need."""
+        if self.settled is None:
+            return self
+        since = {"line_feed": self.settled, "shop_orders": self.settled - DAYS_BEFORE}
+        return _Progress(self.settled, tuple(f for f in self.landed if f.last >= since[f.table]))
+
+
+def _rows_between(
+    spark: SparkSession, landed: tuple[_Landed, ...], table: str, time: str, low: dt.datetime, high: dt.datetime
+) -> DataFrame:
+    """Rows of a feed from ``low`` on and before ``high``, read from the files that can hold them."""
+    paths = [p for f in landed if f.table == table and f.last >= low and f.first < high for p in f.paths]
+    schema = schemas.SCHEMAS[table]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    low_at, high_at = (F.lit(t.isoformat()).cast("timestamp_ntz") for t in (low, high))
+    return rows.where((F.col(time) >= low_at) & (F.col(time) < high_at))
+
+
+def _lines_without_order(spark: SparkSession, landed: tuple[_Landed, ...], low: dt.datetime, high: dt.datetime) -> DataFrame:
+    """Lines posted from ``low`` on and before ``high`` that have no order in the landed files."""
+    lines = _rows_between(spark, landed, "line_feed", "posted_at", low, high)
+    # One microsecond more, as an order may come exactly 24 hours after its line.
+    last = high + DAYS_AFTER + dt.timedelta(microseconds=1)
+    orders = _rows_between(spark, landed, "shop_orders", "order_time", low - DAYS_BEFORE, last)
+    placed = orders.where("order_id IS NOT NULL").select(F.col("order_id").alias("placed_id"), "order_time")
+    return lines.join(placed, F.expr(ITS_ORDER), "left_anti")
 
 
 def stream_lines_without_order(
@@ -169,31 +236,49 @@ def stream_lines_without_order(
 ) -> DataFrame:
     """Order lines whose order was not placed within the 7 days before or the 24 hours after them.
 
-    A line waits in the stream's state until its 24 hours have passed, and is then stored under
-    ``results``. Rows of either feed may come ``late_by`` behind rows of earlier batches at most. The
-    result also holds the lines still waiting when the input ends; these are not stored, as their order
-    may yet come. They are found by comparing the last days of both feeds.
+    Once both feeds have passed the 24 hours of a line, it is compared with the orders around it and stored
+    under ``results`` if its order is missing. Rows of either feed may come ``late_by`` behind rows of
+    earlier batches at most. The result also holds the lines still waiting when the input ends; these are
+    not stored, as their order may yet come.
+
+    One feed may be far ahead of the other, so waiting rows stay in the files that brought them, not in the
+    stream's state. The checkpoint notes which files are still needed; these must stay where they landed.
     """
-    columns = schemas.columns("line_feed")
-    # Watermarks need instants. Times without a zone may shift by an hour or two as they turn into them,
-    # so instants bound the state with hours to spare, and the times themselves decide.
-    posted = _read_stream(spark, lines, "line_feed", files_per_batch).withColumn("line_at", F.col("posted_at").cast("timestamp"))
-    placed = _placed(_read_stream(spark, orders, "shop_orders", files_per_batch)).withColumn("order_at", F.col("order_time").cast("timestamp"))
-    in_state = "order_at >= line_at - INTERVAL 171 HOURS AND order_at <= line_at + INTERVAL 27 HOURS"
-    missing = posted.withWatermark("line_at", late_by).join(
-        placed.withWatermark("order_at", late_by), F.expr(f"{ITS_ORDER} AND {in_state}"), "left_outer"
-    ).where("placed_id IS NULL").select(*columns)
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
-
-    reached = F.lit(_run(missing.writeStream.foreachBatch(store_batch), checkpoint)).cast("timestamp_ntz")
+    late = spark.sql(f"SELECT INTERVAL {late_by}").first()[0]
+    notes = f"{checkpoint}/settled"
+
+    def times(source: str, table: str, time: str) -> DataFrame:
+        rows = _read_stream(spark, source, table, files_per_batch).where(F.col(time).isNotNull())
+        return rows.select(F.lit(table).alias("table"), F.col("_metadata.file_path").alias("path"), F.col(time).alias("at"))
+
+    def span(table: str) -> Column:
+        path, at = (F.when(F.col("table") == table, F.col(c)) for c in ("path", "at"))
+        return F.struct(F.collect_set(path).alias("paths"), F.min(at).alias("first"), F.max(at).alias("last")).alias(table)
+
+    def progress(batch_id: int) -> _Progress:
+        return _Progress.from_json(files.read_text(spark, f"{notes}/{batch_id}")) if batch_id >= 0 else _Progress()
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in files.names(spark, notes):
+            return  # stored before a restart
+        new = batch.agg(span("line_feed"), span("shop_orders")).first().asDict()
+        before = progress(batch_id - 1)
+        # Spark gives the paths as URIs, in which a space is %20.
+        now = before.after([_Landed(t, [unquote(p) for p in f.paths], f.first, f.last) for t, f in new.items() if f.paths], late)
+        if before.settled != now.settled:
+            low = before.settled or min(f.first for f in now.landed if f.table == "line_feed")
+            missing = _lines_without_order(spark, now.landed, low, now.settled)
+            missing.write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
+        files.write_new_text(spark, f"{notes}/{batch_id}", now.needed().to_json())
+
+    feeds = times(lines, "line_feed", "posted_at").unionByName(times(orders, "shop_orders", "order_time"))
+    _run(feeds.writeStream.foreachBatch(settle), checkpoint)
+
     line_schema = schemas.SCHEMAS["line_feed"]
     stored = files.names(spark, results)
     reported = spark.read.schema(line_schema).parquet(*(f"{results}/{n}" for n in stored)) if stored else spark.createDataFrame([], line_schema)
-    # Lines posted three days before the time that both feeds have passed are settled.
-    recent = F.col("posted_at") >= reached - F.expr("INTERVAL 3 DAYS")
-    last_orders = _placed(spark.read.schema(schemas.SCHEMAS["shop_orders"]).parquet(orders).where(F.col("order_time") >= reached - F.expr("INTERVAL 10 DAYS")))
-    last_lines = spark.read.schema(line_schema).parquet(lines).where(recent)
-    waiting = last_lines.join(last_orders, F.expr(ITS_ORDER), "left_anti").exceptAll(reported.where(recent))
-    return reported.unionByName(waiting)
+    reached = progress(max((int(n) for n in files.names(spark, notes) if n.isdigit()), default=-1))
+    if reached.settled is None:
+        return reported
+    end = max((f.last for f in reached.landed if f.table == "line_feed"), default=reached.settled) + dt.timedelta(microseconds=1)
+    return reported.unionByName(_lines_without_order(spark, reached.landed, reached.settled, end))
